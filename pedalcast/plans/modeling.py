@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pedalcast.operators.evaluation import error_breakdown, rmse
 from pedalcast.operators.features import rename_label, with_date_parts
@@ -25,6 +24,7 @@ from pedalcast.operators.linear import least_squares
 from pedalcast.operators.model import (
     fit_demand_model,
     score,
+    scoring_problem,
     staged_mse,
     tree_summary,
 )
@@ -56,6 +56,11 @@ class Experiment:
     def test(self) -> DataFrame:
         return self.records.filter(F.col("part") == TEST)
 
+    @property
+    def scorable_test(self) -> DataFrame:
+        """Held-out records whose holiday and workingday codes occur in training."""
+        return self.test.filter(scoring_problem(self.model).isNull())
+
     def scored_holdout(self, keep=("obs_id", "station_id", "datetime", "label", "hour")) -> DataFrame:
         """Held-out records whose codes the model saw in training, with ``prediction``."""
         scored, _ = score(self.model, self.test, keep=list(keep))
@@ -66,14 +71,19 @@ _EXPERIMENTS: dict[tuple, Experiment] = {}
 _LOCK = threading.Lock()
 
 
+def fit_experiment(history: DataFrame, spec: ModelSpec = ModelSpec()) -> Experiment:
+    """Usable records of ``history``, keyed split, and the pipeline fitted on the training part."""
+    records, _ = usable_records(history, spec)
+    train = records.filter(F.col("part") == TRAIN)
+    return Experiment(records, fit_demand_model(train, spec), spec)
+
+
 def holdout_experiment(spark: SparkSession, folder: str, spec: ModelSpec = ModelSpec()) -> Experiment:
-    """The fitted experiment for ``folder``, fitted once per session."""
+    """The fitted experiment for ``folder``'s history, fitted once per session."""
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), spec)
     with _LOCK:
         if key not in _EXPERIMENTS:
-            records, _ = usable_records(read_table(spark, folder, "rental_hours"), spec)
-            train = records.filter(F.col("part") == TRAIN)
-            _EXPERIMENTS[key] = Experiment(records, fit_demand_model(train, spec), spec)
+            _EXPERIMENTS[key] = fit_experiment(read_table(spark, folder, "rental_hours"), spec)
         return _EXPERIMENTS[key]
 
 
@@ -115,8 +125,7 @@ def gbt_fit(spark: SparkSession, folder: str) -> DataFrame:
 def gbt_staged_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out RMSE using only the first k trees, k = 1..10."""
     exp = holdout_experiment(spark, folder)
-    holdout = exp.scored_holdout(("obs_id",)).select("obs_id")
-    rows = exp.test.join(holdout, "obs_id", "left_semi")
+    rows = exp.scorable_test
     n = rows.count()
     mses = staged_mse(exp.model, rows)
     data = [(k + 1, float(m) ** 0.5, n) for k, m in enumerate(mses)]
@@ -141,8 +150,7 @@ def _linear_inputs(exp: Experiment) -> tuple[DataFrame, DataFrame]:
     """Training and scorable held-out rows with the 18 inputs as columns."""
     prep_and_index = PipelineModel(exp.model.stages[:2])
     train = prep_and_index.transform(exp.train)
-    holdout_ids = exp.scored_holdout(("obs_id",)).select("obs_id")
-    test = prep_and_index.transform(exp.test.join(holdout_ids, "obs_id", "left_semi"))
+    test = prep_and_index.transform(exp.scorable_test)
     return train, test
 
 
@@ -202,7 +210,7 @@ def linear_regression_variant14(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [
     "Experiment",
-    "T",
+    "fit_experiment",
     "compare_gbt_linear",
     "fit_all_stages",
     "gbt_fit",

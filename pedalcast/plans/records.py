@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.operators.quality import drop_repeated_records as drop_copies
 from pedalcast.operators.quality import first_problem
+from pedalcast.operators.output import preview
 from pedalcast.operators.split import keyed_part, random_part
 from pedalcast.plans import duck
 from pedalcast.sources.tables import read_table
@@ -56,7 +57,7 @@ def train_test_split_random(spark: SparkSession, folder: str) -> DataFrame:
 def preview_first_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The n requests with the smallest ids: a per-partition top-n, then one merge."""
     df = read_table(spark, folder, "demand_requests")
-    return df.select("req_id", "datetime", "temp").orderBy("req_id").limit(n)
+    return preview(df.select("req_id", "datetime", "temp"), n, ["req_id"])
 
 
 PREVIEW_FIRST_ROWS_SQL = "SELECT req_id, datetime, temp FROM demand_requests ORDER BY req_id LIMIT 10"
@@ -65,4 +66,4 @@ PREVIEW_FIRST_ROWS_SQL = "SELECT req_id, datetime, temp FROM demand_requests ORD
 def preview_any_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Any n rows of the history, in no defined order."""
     df = read_table(spark, folder, "rental_hours")
-    return df.select("obs_id", "datetime", "count").limit(n)
+    return preview(df.select("obs_id", "datetime", "count"), n)
