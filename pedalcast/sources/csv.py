@@ -25,8 +25,14 @@ from pyspark.sql import types as T
 
 from pedalcast.functions.text import strict_double_sql, strict_int_sql
 
+# Reading options. An unquoted empty field is NULL and a quoted "" is the empty
+# string: the parser reports the first as its null value and the second as
+# its empty value, so the null value is set to a character text never holds
+# (NUL) to keep the two apart.
 CSV_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "multiLine": "true",
     "escape": '"',
     "quote": '"',
