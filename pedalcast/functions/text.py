@@ -4,6 +4,11 @@ The expressions are kept as SQL text so that the same rule can run in a
 DataFrame projection (through ``F.expr``) and inside a saved
 ``SQLTransformer`` stage. All of them stay inside whole-stage codegen; no
 Python runs per row.
+
+Each rule is one anchored pattern extraction followed by a cast of text that
+is already known to be a number. Casting arbitrary text with ``try_cast``
+would give the same values, but on dirty input it is several times slower,
+because every rejected value costs an internal exception.
 """
 
 from __future__ import annotations
@@ -11,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters trimmed from both ends of a token: ASCII white space and control
-# characters, C1 controls and Unicode space separators (Java regex class).
+# Characters ignored around a token: ASCII white space and control characters
+# (U+0000-U+0020, U+007F), C1 controls (U+0080-U+009F) and Unicode separators.
 TRIM_CLASS = r"[\x00-\x20\x7F-\x9F\p{Z}]"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_CORE = r"[+-]?[0-9]+"
+DECIMAL_CORE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def sql_literal(text: str) -> str:
@@ -23,21 +28,19 @@ def sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def trimmed_sql(expr: str) -> str:
-    pattern = sql_literal(f"^{TRIM_CLASS}+|{TRIM_CLASS}+$")
-    return f"regexp_replace({expr}, {pattern}, '')"
+def _core_sql(expr: str, core: str) -> str:
+    pattern = sql_literal(f"^{TRIM_CLASS}*({core}){TRIM_CLASS}*$")
+    return f"nullif(regexp_extract({expr}, {pattern}, 1), '')"
 
 
 def strict_int_sql(expr: str, sql_type: str = "INT") -> str:
     """Optional sign and ASCII digits that fit ``sql_type``; anything else is NULL."""
-    t = trimmed_sql(expr)
-    return f"CASE WHEN {t} RLIKE {sql_literal(INTEGER_PATTERN)} THEN try_cast({t} AS {sql_type}) END"
+    return f"try_cast({_core_sql(expr, INTEGER_CORE)} AS {sql_type})"
 
 
 def strict_double_sql(expr: str) -> str:
-    """Optional sign, ASCII digits, optional fraction and exponent; else NULL."""
-    t = trimmed_sql(expr)
-    return f"CASE WHEN {t} RLIKE {sql_literal(DECIMAL_PATTERN)} THEN try_cast({t} AS DOUBLE) END"
+    """Optional sign, ASCII digits, optional fraction and exponent; anything else is NULL."""
+    return f"try_cast({_core_sql(expr, DECIMAL_CORE)} AS DOUBLE)"
 
 
 def strict_int(name: str, sql_type: str = "INT") -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.operators.features import feature_preparation_stage
 from pedalcast.operators.indexing import string_indexer
-from pedalcast.operators.quality import calendar_hour_of
+from pedalcast.operators.quality import any_null, bad_datetime, flag_problems
 from pedalcast.spec import LEARNED_INDEX_COLUMNS, NUMERIC_COLUMNS, ModelSpec
 
 
@@ -68,24 +68,29 @@ def known_categories(model: PipelineModel) -> dict[str, list[str]]:
     return dict(zip(indexer.getInputCols(), [list(x) for x in indexer.labelsArray]))
 
 
-def scoring_problem(model: PipelineModel, keep_unseen: bool = False) -> Column:
-    """First reason a row cannot be scored by ``model``, or NULL.
+def scoring_checks(model: PipelineModel, keep_unseen: bool = False) -> list[tuple[str, Column]]:
+    """Reasons a row cannot be scored by ``model``, in order.
 
     ``bad_datetime``: no real calendar hour; ``null_feature``: a numeric input
     or a categorical code is NULL; ``unseen_category``: a code the model never
     saw in training (unless ``keep_unseen``).
     """
-    reason = F.when(calendar_hour_of("datetime").isNull(), F.lit("bad_datetime"))
-    missing = F.lit(False)
-    for c in (*NUMERIC_COLUMNS, *LEARNED_INDEX_COLUMNS):
-        missing = missing | F.col(c).isNull()
-    reason = reason.when(missing, F.lit("null_feature"))
+    checks = [
+        ("bad_datetime", bad_datetime()),
+        ("null_feature", any_null([*NUMERIC_COLUMNS, *LEARNED_INDEX_COLUMNS])),
+    ]
     if not keep_unseen:
         unseen = F.lit(False)
         for column, labels in known_categories(model).items():
             unseen = unseen | ~F.col(column).cast("string").isin(labels)
-        reason = reason.when(unseen, F.lit("unseen_category"))
-    return reason
+        checks.append(("unseen_category", unseen))
+    return checks
+
+
+def scorable(model: PipelineModel, df: DataFrame, keep_unseen: bool = False) -> DataFrame:
+    """The rows of ``df`` that ``model`` can score."""
+    flagged = flag_problems(df, scoring_checks(model, keep_unseen), "__reason")
+    return flagged.filter(F.col("__reason").isNull()).drop("__reason")
 
 
 def with_unseen_kept(model: PipelineModel) -> PipelineModel:
@@ -108,7 +113,7 @@ def score(
     ``scored`` has the ``keep`` columns and ``prediction``; ``rejected`` has the
     input columns and ``reason``.
     """
-    flagged = df.withColumn("__reason", scoring_problem(model, keep_unseen))
+    flagged = flag_problems(df, scoring_checks(model, keep_unseen), "__reason")
     usable = flagged.filter(F.col("__reason").isNull()).drop("__reason")
     scorer = with_unseen_kept(model) if keep_unseen else model
     scored = scorer.transform(usable).select(*keep, "prediction")

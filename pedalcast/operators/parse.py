@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.text import strict_double_sql, strict_int_sql
+from pedalcast.operators.projection import computed_once
 from pedalcast.spec import OBSERVATION_FIELDS
 
 MIN_FIELDS = 9
@@ -50,13 +51,14 @@ def parse_lines(lines: DataFrame, value: str = "value", keep: Sequence[str] = ()
     reason = F.when(F.size("__fields") < MIN_FIELDS, F.lit("too_few_fields"))
     for position, name in checked:
         reason = reason.when(F.col(name).isNull(), F.lit(f"bad_field_{position}"))
-    return (
+    parsed = (
         lines.withColumn("__fields", F.split(F.col(value), ",", -1))
         .withColumns(typed)
         .withColumn("station_id", station)
         .withColumn("reason", reason)
         .select(*keep, value, *typed.keys(), "station_id", "reason")
     )
+    return computed_once(parsed)
 
 
 def split_good_bad(parsed: DataFrame, keep: Sequence[str], value: str = "value") -> tuple[DataFrame, DataFrame]:

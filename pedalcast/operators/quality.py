@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.functions.datetime import calendar_hour_sql, date_part_sql
+from pedalcast.functions.datetime import calendar_hour, date_parts
+from pedalcast.operators.projection import computed_once
 
 TRAINING_FEATURE_INPUTS: tuple[str, ...] = (
     "holiday",
@@ -22,6 +23,10 @@ TRAINING_FEATURE_INPUTS: tuple[str, ...] = (
     "windspeed",
 )
 
+# Column holding a row's calendar hour while its checks run.
+OBS_HOUR = "__obs_hour"
+_PART = "__dt_"
+
 
 def drop_repeated_records(df: DataFrame, key: str = "obs_id") -> DataFrame:
     """Keep one row per ``key``.
@@ -33,44 +38,63 @@ def drop_repeated_records(df: DataFrame, key: str = "obs_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def calendar_hour_of(column: str = "datetime") -> Column:
-    """The real calendar hour named by the day-first text, or NULL."""
-    parts = date_part_sql(f"`{column}`")
-    return F.expr(calendar_hour_sql(parts["day"], parts["month"], parts["year"], parts["hour"]))
+def bad_datetime() -> Column:
+    """The row's datetime names no real calendar hour (use inside ``flag_problems``)."""
+    return F.col(OBS_HOUR).isNull()
 
 
-def first_problem(
+def any_null(columns: Sequence[str]) -> Column:
+    cond = F.lit(False)
+    for c in columns:
+        cond = cond | F.col(c).isNull()
+    return cond
+
+
+def usability_checks(
     label: str | None = "count",
     features: Sequence[str] = TRAINING_FEATURE_INPUTS,
+) -> list[tuple[str, Column]]:
+    """Checks of a training row, in order: bad_datetime, null_label, null_feature."""
+    checks = [("bad_datetime", bad_datetime())]
+    if label:
+        checks.append(("null_label", F.col(label).isNull()))
+    checks.append(("null_feature", any_null(features)))
+    return checks
+
+
+def flag_problems(
+    df: DataFrame,
+    checks: Sequence[tuple[str, Column]],
+    name: str = "reason",
     datetime_column: str = "datetime",
-) -> Column:
-    """The first failing check of a row, or NULL when it passes all of them.
+) -> DataFrame:
+    """Add ``name``: the first failing check's reason, or NULL.
 
-    Order: ``bad_datetime`` (no real calendar hour), ``null_label`` (target is
-    NULL, only when ``label`` is given), ``null_feature`` (an input is NULL).
+    The date parts and the calendar hour are computed once per row as
+    columns, and the result is evaluated once even when it is filtered.
     """
-    bad_dt = calendar_hour_of(datetime_column).isNull()
-    any_null = F.lit(False)
-    for c in features:
-        any_null = any_null | F.col(c).isNull()
-    reason = F.when(bad_dt, F.lit("bad_datetime"))
-    if label:
-        reason = reason.when(F.col(label).isNull(), F.lit("null_label"))
-    return reason.when(any_null, F.lit("null_feature"))
+    parts = {f"{_PART}{k}": v for k, v in date_parts(datetime_column).items()}
+    staged = df.withColumns(parts).withColumn(
+        OBS_HOUR, calendar_hour(f"{_PART}day", f"{_PART}month", f"{_PART}year", f"{_PART}hour")
+    )
+    reason = None
+    for label, cond in checks:
+        reason = F.when(cond, F.lit(label)) if reason is None else reason.when(cond, F.lit(label))
+    flagged = staged.withColumn(name, reason).drop(*parts, OBS_HOUR)
+    return computed_once(flagged)
 
 
 def split_usable(df: DataFrame, label: str | None = "count", reason: str = "reason") -> tuple[DataFrame, DataFrame]:
     """Return ``(usable, rejected)``; rejected rows carry ``reason``."""
-    flagged = df.withColumn(reason, first_problem(label))
+    flagged = flag_problems(df, usability_checks(label), reason)
     usable = flagged.filter(F.col(reason).isNull()).drop(reason)
     rejected = flagged.filter(F.col(reason).isNotNull())
     return usable, rejected
 
 
-__all__ = [
-    "TRAINING_FEATURE_INPUTS",
-    "calendar_hour_of",
-    "drop_repeated_records",
-    "first_problem",
-    "split_usable",
-]
+def calendar_hour_of(column: str = "datetime") -> Column:
+    """The real calendar hour named by the day-first text, or NULL (a single expression)."""
+    from pedalcast.functions.datetime import calendar_hour_sql, date_part_sql
+
+    parts = date_part_sql(f"`{column}`")
+    return F.expr(calendar_hour_sql(parts["day"], parts["month"], parts["year"], parts["hour"]))

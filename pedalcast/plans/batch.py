@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.operators.model import score
+from pedalcast.plans import duck
 from pedalcast.plans.train import saved_demand_model
 from pedalcast.registry import load_model
 from pedalcast.session import fresh_dir
@@ -105,3 +106,40 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def unscorable_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests the batch scorer sets aside, each with the first reason it cannot be scored.
+
+    ``bad_datetime`` (no real calendar hour), ``null_feature`` (a numeric input
+    or a code is NULL) or ``unseen_category`` (a holiday or workingday code
+    absent from the model's training part).
+    """
+    model_path = saved_demand_model(spark, folder)
+    requests = read_table(spark, folder, "demand_requests")
+    _, rejected = score_requests(requests, model_path)
+    return rejected.select("req_id", "reason")
+
+
+def _unscorable_sql() -> str:
+    nulls = " OR ".join(f"r.{c} IS NULL" for c in ("temp", "atemp", "humidity", "windspeed", "holiday", "workingday"))
+    return f"""
+WITH usable AS (
+  SELECT * FROM (SELECT DISTINCT ON (obs_id) * FROM rental_hours)
+  WHERE {duck.first_problem()} IS NULL
+),
+seen AS (SELECT * FROM usable WHERE {duck.keyed_bucket('obs_id')} < 70),
+reasons AS (
+  SELECT r.req_id,
+         CASE WHEN {duck.calendar_hour_of('r.datetime')} IS NULL THEN 'bad_datetime'
+              WHEN {nulls} THEN 'null_feature'
+              WHEN CAST(r.holiday AS VARCHAR) NOT IN (SELECT DISTINCT CAST(holiday AS VARCHAR) FROM seen)
+                OR CAST(r.workingday AS VARCHAR) NOT IN (SELECT DISTINCT CAST(workingday AS VARCHAR) FROM seen)
+                THEN 'unseen_category' END AS reason
+  FROM demand_requests r
+)
+SELECT req_id, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+
+UNSCORABLE_REQUESTS_SQL = _unscorable_sql()

@@ -1,8 +1,9 @@
-"""Batch queries over the landed feed lines: typed observations and quarantine."""
+"""Batch queries over the landed feed lines: typed observations, quarantine and per-file quality."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalcast.operators.parse import parse_lines, split_good_bad
 from pedalcast.plans import duck
@@ -51,9 +52,9 @@ _REASON = (
     + " END"
 )
 _PARSED_SQL = f"""
-WITH s AS (SELECT file_name, line_no, value, string_split(value, ',') AS f FROM feed_lines),
+WITH s AS (SELECT file_name, line_no, landed_at, value, string_split(value, ',') AS f FROM feed_lines),
 t AS (
-  SELECT file_name, line_no, value, f, {', '.join(f'{v} AS {k}' for k, v in _TYPED.items())},
+  SELECT file_name, line_no, landed_at, value, f, {', '.join(f'{v} AS {k}' for k, v in _TYPED.items())},
          {duck.strict_int(_field(9), 'BIGINT')} AS station_id
   FROM s
 )
@@ -68,3 +69,29 @@ FROM ({_PARSED_SQL}) WHERE reason IS NULL
 QUARANTINE_FEED_LINES_SQL = f"""
 SELECT file_name, line_no, value, reason FROM ({_PARSED_SQL}) WHERE reason IS NOT NULL
 """
+
+
+def feed_line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: how many lines it had, how many parsed, and why the rest failed.
+
+    One aggregate over the parsed lines, partial on the map side; a file
+    with a large share of the lines adds one partial row per map task.
+    """
+    parsed = parse_lines(read_table(spark, folder, "feed_lines"), keep=(*LINE_KEY, "landed_at"))
+    return parsed.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("good_lines"),
+        F.count_if(F.col("reason") == "too_few_fields").alias("too_few_fields"),
+        F.count_if(F.col("reason").startswith("bad_field_")).alias("bad_fields"),
+    )
+
+
+FEED_LINE_QUALITY_SQL = f"""
+SELECT file_name, min(landed_at) AS landed_at, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS good_lines,
+       count(*) FILTER (WHERE reason = 'too_few_fields') AS too_few_fields,
+       count(*) FILTER (WHERE reason LIKE 'bad_field_%') AS bad_fields
+FROM ({_PARSED_SQL})
+GROUP BY file_name
+"""

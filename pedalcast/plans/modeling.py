@@ -13,6 +13,7 @@ import os
 import threading
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pedalcast.operators.linear import least_squares
 from pedalcast.operators.model import (
     fit_demand_model,
     score,
-    scoring_problem,
+    scorable,
     staged_mse,
     tree_summary,
 )
@@ -59,7 +60,7 @@ class Experiment:
     @property
     def scorable_test(self) -> DataFrame:
         """Held-out records whose holiday and workingday codes occur in training."""
-        return self.test.filter(scoring_problem(self.model).isNull())
+        return scorable(self.model, self.test)
 
     def scored_holdout(self, keep=("obs_id", "station_id", "datetime", "label", "hour")) -> DataFrame:
         """Held-out records whose codes the model saw in training, with ``prediction``."""
@@ -72,8 +73,15 @@ _LOCK = threading.Lock()
 
 
 def fit_experiment(history: DataFrame, spec: ModelSpec = ModelSpec()) -> Experiment:
-    """Usable records of ``history``, keyed split, and the pipeline fitted on the training part."""
+    """Usable records of ``history``, keyed split, and the pipeline fitted on the training part.
+
+    The records are persisted (memory, spilling to disk): the fit reads them
+    several times and the held-out queries reuse them. Recomputing a lost
+    block is safe because deduplication and the keyed split do not depend
+    on row order or partitioning.
+    """
     records, _ = usable_records(history, spec)
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     train = records.filter(F.col("part") == TRAIN)
     return Experiment(records, fit_demand_model(train, spec), spec)
 

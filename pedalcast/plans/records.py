@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.operators.quality import drop_repeated_records as drop_copies
-from pedalcast.operators.quality import first_problem
+from pedalcast.operators.quality import TRAINING_FEATURE_INPUTS, flag_problems, usability_checks
 from pedalcast.operators.output import preview
 from pedalcast.operators.split import keyed_part, random_part
 from pedalcast.plans import duck
@@ -24,10 +24,8 @@ DROP_REPEATED_RECORDS_SQL = "SELECT DISTINCT ON (obs_id) * FROM rental_hours"
 def validate_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the training job cannot use, each with the first reason it fails."""
     df = read_table(spark, folder, "rental_hours")
-    return (
-        df.select("obs_id", first_problem("count").alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    flagged = flag_problems(df.select("obs_id", "datetime", "count", *TRAINING_FEATURE_INPUTS), usability_checks("count"))
+    return flagged.filter(F.col("reason").isNotNull()).select("obs_id", "reason")
 
 
 VALIDATE_OBSERVATIONS_SQL = f"""

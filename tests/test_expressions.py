@@ -14,7 +14,7 @@ from pedalcast.operators.features import (
 )
 from pedalcast.operators.indexing import index_maps, string_indexer
 from pedalcast.operators.parse import parse_lines
-from pedalcast.operators.quality import first_problem
+from pedalcast.operators.quality import flag_problems, usability_checks
 from pedalcast.operators.split import keyed_part, train_test_split
 
 PARTS = [
@@ -123,7 +123,8 @@ def test_first_problem_order(spark):
         ("01-01-2021 05:00", 1, 0, 1, 1.0, 1.0, 1, 1.0, -1),
     ]
     schema = "datetime string, holiday int, workingday int, weather int, temp double, atemp double, humidity int, windspeed double, count int"
-    got = [r[0] for r in spark.createDataFrame(rows, schema).select(first_problem("count")).collect()]
+    df = spark.createDataFrame(rows, schema).coalesce(1)
+    got = [r["reason"] for r in flag_problems(df, usability_checks("count")).collect()]
     assert got == ["bad_datetime", "null_label", "null_feature", None]
 
 
