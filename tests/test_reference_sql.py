@@ -2,7 +2,7 @@
 
 import pytest
 
-from pedalcast.plans import features, feed, records
+from pedalcast.plans import batch, features, feed, records
 from tests.compare import assert_same_rows, duck_connection
 
 PAIRS = {
@@ -32,6 +32,8 @@ PAIRS = {
     "preview_first_rows": (records.preview_first_rows, records.PREVIEW_FIRST_ROWS_SQL),
     "parse_feed_lines": (feed.parse_feed_lines, feed.PARSE_FEED_LINES_SQL),
     "quarantine_feed_lines": (feed.quarantine_feed_lines, feed.QUARANTINE_FEED_LINES_SQL),
+    "feed_line_quality": (feed.feed_line_quality, feed.FEED_LINE_QUALITY_SQL),
+    "unscorable_requests": (batch.unscorable_requests, batch.UNSCORABLE_REQUESTS_SQL),
 }
 
 
