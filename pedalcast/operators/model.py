@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -50,8 +51,23 @@ def demand_pipeline(spec: ModelSpec = ModelSpec(), handle_invalid: str = "error"
 
 
 def fit_demand_model(train: DataFrame, spec: ModelSpec = ModelSpec()) -> PipelineModel:
-    """Fit every stage on the training rows only; ``train`` must carry ``label``."""
-    return demand_pipeline(spec).fit(train)
+    """Fit every stage on the training rows only; ``train`` must carry ``label``.
+
+    Equivalent to ``demand_pipeline(spec).fit(train)``, except that the
+    assembled ``(features, label)`` rows are persisted while the trees are
+    boosted: the learner passes over its input several times, and without
+    the cache each pass would redo the preparation of every row.
+    """
+    prepare, indexer, assembler, trees = demand_pipeline(spec).getStages()
+    prepared = prepare.transform(train)
+    fitted_indexer = indexer.fit(prepared)
+    vectors = assembler.transform(fitted_indexer.transform(prepared)).select("features", "label")
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted_trees = trees.fit(vectors)
+    finally:
+        vectors.unpersist()
+    return PipelineModel([prepare, fitted_indexer, assembler, fitted_trees])
 
 
 def indexer_of(model: PipelineModel) -> StringIndexerModel:
