@@ -63,8 +63,15 @@ def landed_lines(
     spark: SparkSession,
     landing_dir: str,
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
 ) -> DataFrame:
-    """Streaming DataFrame of ``file_name, line_no, landed_at, value``."""
+    """Streaming DataFrame of ``file_name, line_no, landed_at, value``.
+
+    ``max_files_per_trigger`` bounds a micro-batch (oldest files first).
+    ``max_file_age`` (such as ``"30d"``) widens Spark's window of file ages
+    still accepted after the first batch (7 days behind the newest file by
+    default), for folders that receive old files late.
+    """
     reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
@@ -72,6 +79,8 @@ def landed_lines(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return lines_of_files(reader.load(landing_dir), landing_dir)
 
 
