@@ -28,14 +28,17 @@ OBS_HOUR = "__obs_hour"
 _PART = "__dt_"
 
 
-def drop_repeated_records(df: DataFrame, key: str = "obs_id") -> DataFrame:
+def drop_repeated_records(df: DataFrame, key: str = "obs_id", copies_identical: bool = True) -> DataFrame:
     """Keep one row per ``key``.
 
-    Copies of a record are equal in every column, so which copy survives does
-    not matter. The aggregate is partial on the map side, so even a key with a
-    huge number of copies is collapsed before the shuffle.
+    Re-delivered copies of a record are equal in every column, so removing
+    identical rows keeps exactly one row per ``key``. That is a hash
+    aggregate on all columns, partial on the map side, so even a record with
+    a huge number of copies is collapsed before the shuffle. (Keeping one row
+    per key while other columns differ needs a sort-based aggregate, used
+    only when ``copies_identical`` is False.)
     """
-    return df.dropDuplicates([key])
+    return df.dropDuplicates() if copies_identical else df.dropDuplicates([key])
 
 
 def bad_datetime() -> Column:
