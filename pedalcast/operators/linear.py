@@ -73,8 +73,3 @@ def least_squares(df: DataFrame, inputs: Sequence[Column], label: Column) -> Lin
     beta = beta_scaled / scale
     intercept = my - float(beta @ mx)
     return LinearFit(intercept, tuple(float(b) for b in beta), n)
-
-
-def array_inputs(column: str, size: int) -> list[Column]:
-    """The slots of an ``array<double>`` column as separate inputs."""
-    return [F.col(column)[i] for i in range(size)]

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.functions.datetime import calendar_hour, date_parts
+from pedalcast.functions.datetime import calendar_hour, calendar_hour_sql, date_part_sql, date_parts
 from pedalcast.operators.projection import computed_once
 
 TRAINING_FEATURE_INPUTS: tuple[str, ...] = (
@@ -97,7 +97,5 @@ def split_usable(df: DataFrame, label: str | None = "count", reason: str = "reas
 
 def calendar_hour_of(column: str = "datetime") -> Column:
     """The real calendar hour named by the day-first text, or NULL (a single expression)."""
-    from pedalcast.functions.datetime import calendar_hour_sql, date_part_sql
-
     parts = date_part_sql(f"`{column}`")
     return F.expr(calendar_hour_sql(parts["day"], parts["month"], parts["year"], parts["hour"]))

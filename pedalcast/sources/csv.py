@@ -147,9 +147,3 @@ def read_csv_by_header(
         .select(F.col("__file").alias("file"), *key, "bad.column", "bad.value")
     )
     return typed, bad
-
-
-def read_observations_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Typed rows of the CSV files; unconvertible fields become NULL."""
-    typed, _ = read_csv_by_header(spark, path, schema)
-    return typed
