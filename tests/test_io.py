@@ -100,3 +100,16 @@ def test_registry_counts_only_complete_versions(spark, scratch):
     assert publish_model(model, models) == 3
     assert os.path.exists(f"{version_path(models, 3)}/{MARK}")
     assert complete_versions(models) == [1, 3]
+
+
+def test_jdbc_replace_in_one_transaction(spark, scratch):
+    from pedalcast.sinks.jdbc import replace_jdbc
+
+    url = f"jdbc:derby:{scratch}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    a = spark.createDataFrame([(1, "a", 1.0), (2, None, None)], "req_id bigint, datetime string, prediction double")
+    b = spark.createDataFrame([(3, "日本", 3.0)], "req_id bigint, datetime string, prediction double")
+    replace_jdbc(a, url, "latest", props)
+    replace_jdbc(b, url, "latest", props)
+    replace_jdbc(b, url, "latest", props)
+    assert [tuple(r) for r in read_jdbc(spark, url, "latest", props).collect()] == [(3, "日本", 3.0)]
