@@ -28,6 +28,13 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def saved_signature(path: str) -> tuple:
+    """Changes whenever a model is saved to ``path`` again (its metadata is rewritten)."""
+    fs, inner = _fs(path)
+    info = fs.get_file_info(_join(inner, "metadata"))
+    return (path, info.mtime_ns, info.size)
+
+
 def _fs(path: str):
     return pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
 

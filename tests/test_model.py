@@ -140,3 +140,42 @@ def test_requests_scoring_laws(spark, folder):
     b = {r["req_id"]: r["prediction"] for r in kept.collect()}
     assert set(a) <= set(b)
     assert all(b[k] == v for k, v in a.items())
+
+
+def test_scoring_rejects_with_reasons(spark, folder):
+    from pedalcast.operators.model import known_categories, score
+
+    exp = modeling.holdout_experiment(spark, folder)
+    known = known_categories(exp.model)
+    unseen = str(max(int(v) for v in known["workingday"]) + 7)
+    # Made-up requests: one good, one with an unseen code, one NULL input, one impossible date.
+    rows = [
+        (1, "20-01-2021 05:00", 1, int(known["holiday"][0]), int(known["workingday"][0]), 1, 10.0, 11.0, 50, 5.0),
+        (2, "20-01-2021 05:00", 1, int(known["holiday"][0]), int(unseen), 1, 10.0, 11.0, 50, 5.0),
+        (3, "20-01-2021 05:00", 1, int(known["holiday"][0]), int(known["workingday"][0]), 1, None, 11.0, 50, 5.0),
+        (4, "31-02-2021 05:00", 1, int(known["holiday"][0]), int(known["workingday"][0]), 1, 10.0, 11.0, 50, 5.0),
+        (5, "20-01-2021 05:00", 1, None, int(known["workingday"][0]), 1, 10.0, 11.0, 50, 5.0),
+    ]
+    schema = (
+        "req_id bigint, datetime string, season int, holiday int, workingday int, weather int, "
+        "temp double, atemp double, humidity int, windspeed double"
+    )
+    df = spark.createDataFrame(rows, schema)
+    scored, rejected = score(exp.model, df, keep=["req_id"])
+    assert [r["req_id"] for r in scored.collect()] == [1]
+    reasons = {r["req_id"]: r["reason"] for r in rejected.collect()}
+    assert reasons == {2: "unseen_category", 3: "null_feature", 4: "bad_datetime", 5: "null_feature"}
+    kept, kept_rejected = score(exp.model, df, keep=["req_id"], keep_unseen=True)
+    assert sorted(r["req_id"] for r in kept.collect()) == [1, 2]
+    indexed = with_unseen_index(exp, df.filter("req_id = 2"))
+    assert indexed == float(len(known["workingday"]))
+
+
+def with_unseen_index(exp, df):
+    from pyspark.ml import PipelineModel
+
+    from pedalcast.operators.model import with_unseen_kept
+
+    model = with_unseen_kept(exp.model)
+    prep_and_index = PipelineModel(model.stages[:2])
+    return prep_and_index.transform(df).first()["workingday_Index"]
