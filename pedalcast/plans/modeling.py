@@ -32,6 +32,7 @@ from pedalcast.operators.model import (
 from pedalcast.operators.quality import drop_repeated_records, split_usable
 from pedalcast.operators.split import TEST, TRAIN, with_part
 from pedalcast.plans.features import VARIANT_14, variant_features
+from pedalcast.session import fresh_dir
 from pedalcast.sources.tables import read_table
 from pedalcast.spec import FEATURE_ORDER, ModelSpec
 
@@ -72,16 +73,24 @@ _EXPERIMENTS: dict[tuple, Experiment] = {}
 _LOCK = threading.Lock()
 
 
-def fit_experiment(history: DataFrame, spec: ModelSpec = ModelSpec()) -> Experiment:
+def fit_experiment(history: DataFrame, spec: ModelSpec = ModelSpec(), work_dir: str | None = None) -> Experiment:
     """Usable records of ``history``, keyed split, and the pipeline fitted on the training part.
 
-    The records are persisted (memory, spilling to disk): the fit reads them
-    several times and the held-out queries reuse them. Recomputing a lost
-    block is safe because deduplication and the keyed split do not depend
-    on row order or partitioning.
+    The fit reads the records several times and the held-out queries reuse
+    them, so they are computed once. With ``work_dir`` (a folder on shared
+    storage) they are written there as Parquet and read back: the lineage is
+    cut, so a lost executor costs a re-read instead of a new scan and
+    deduplication shuffle of the whole history, and later passes read only
+    the columns they use. Without it they are persisted in executor memory,
+    spilling to disk.
     """
     records, _ = usable_records(history, spec)
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    if work_dir:
+        path = work_dir.rstrip("/") + "/usable-records"
+        records.write.mode("errorifexists").parquet(path)
+        records = history.sparkSession.read.parquet(path)
+    else:
+        records = records.persist(StorageLevel.MEMORY_AND_DISK)
     train = records.filter(F.col("part") == TRAIN)
     return Experiment(records, fit_demand_model(train, spec), spec)
 
@@ -91,7 +100,8 @@ def holdout_experiment(spark: SparkSession, folder: str, spec: ModelSpec = Model
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), spec)
     with _LOCK:
         if key not in _EXPERIMENTS:
-            _EXPERIMENTS[key] = fit_experiment(read_table(spark, folder, "rental_hours"), spec)
+            history = read_table(spark, folder, "rental_hours")
+            _EXPERIMENTS[key] = fit_experiment(history, spec, fresh_dir(spark, "experiment"))
         return _EXPERIMENTS[key]
 
 
