@@ -63,7 +63,7 @@ def batch_score_job(
     scored, rejected = score_requests(requests, model_path, keep_unseen)
     write_csv(scored.select("prediction", "datetime"), output_path, single_file=single_file)
     if rejects_path:
-        rejected.write.mode("overwrite").parquet(rejects_path)
+        rejected.write.mode("errorifexists").parquet(rejects_path)
     return scored
 
 
@@ -71,11 +71,11 @@ def batch_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Score the folder's forecast requests with the model trained on its history."""
     model_path = saved_demand_model(spark, folder)
     output = fresh_dir(spark, "predictions")
-    rejects = fresh_dir(spark, "request-rejects")
+    rejects = fresh_dir(spark, "requests") + "/rejects"
     requests = read_table(spark, folder, "demand_requests")
     scored, rejected = score_requests(requests, model_path)
     write_csv(scored.select("prediction", "datetime"), output, single_file=True)
-    rejected.write.mode("overwrite").parquet(rejects)
+    rejected.write.mode("errorifexists").parquet(rejects)
     return scored.select("req_id", "datetime", "prediction")
 
 
@@ -92,7 +92,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("requests", help="forecast requests (CSV folder with a header, or Parquet)")
     parser.add_argument("model", help="folder of the saved model")
     parser.add_argument("output", help="output folder, replaced by one headerless CSV file")
-    parser.add_argument("--rejects", help="folder for unscorable requests with reasons")
+    parser.add_argument("--rejects", help="new folder for unscorable requests with reasons (must not exist)")
     parser.add_argument("--format", default="csv", choices=["csv", "parquet"])
     parser.add_argument("--keep-unseen", action="store_true")
     parser.add_argument("--many-files", action="store_true", help="write one part file per partition")

@@ -29,7 +29,7 @@ from pedalcast.operators.model import (
     staged_mse,
     tree_summary,
 )
-from pedalcast.operators.quality import drop_repeated_records, split_usable
+from pedalcast.operators.quality import drop_repeated_records, flag_problems, split_usable, usability_checks
 from pedalcast.operators.split import TEST, TRAIN, with_part
 from pedalcast.plans.features import VARIANT_14, variant_features
 from pedalcast.session import fresh_dir
@@ -49,6 +49,7 @@ class Experiment:
     records: DataFrame
     model: PipelineModel
     spec: ModelSpec
+    rejected: DataFrame | None = None
 
     @property
     def train(self) -> DataFrame:
@@ -78,21 +79,28 @@ def fit_experiment(history: DataFrame, spec: ModelSpec = ModelSpec(), work_dir:
 
     The fit reads the records several times and the held-out queries reuse
     them, so they are computed once. With ``work_dir`` (a folder on shared
-    storage) they are written there as Parquet and read back: the lineage is
-    cut, so a lost executor costs a re-read instead of a new scan and
+    storage) every deduplicated record is written there once as Parquet,
+    partitioned by whether it is usable, and read back. One pass yields
+    both the usable records and the rejected ones with their reasons. The
+    lineage is cut, so a lost executor costs a re-read instead of a new
     deduplication shuffle of the whole history, and later passes read only
-    the columns they use. Without it they are persisted in executor memory,
-    spilling to disk.
+    the partition and columns they use. Without ``work_dir`` the records are
+    persisted in executor memory, spilling to disk.
     """
-    records, _ = usable_records(history, spec)
     if work_dir:
-        path = work_dir.rstrip("/") + "/usable-records"
-        records.write.mode("errorifexists").parquet(path)
-        records = history.sparkSession.read.parquet(path)
+        path = work_dir.rstrip("/") + "/records"
+        flagged = flag_problems(drop_repeated_records(history, "obs_id"), usability_checks(spec.label))
+        flagged = with_part(flagged, key="obs_id", seed=spec.split_seed, train_fraction=spec.train_fraction)
+        status = F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("rejected"))
+        flagged.withColumn("status", status).write.partitionBy("status").parquet(path)
+        stored = history.sparkSession.read.parquet(path)
+        records = rename_label(stored.filter(F.col("status") == "usable").drop("status", "reason"), spec.label)
+        rejected = stored.filter(F.col("status") == "rejected").drop("status", "part")
     else:
+        records, rejected = usable_records(history, spec)
         records = records.persist(StorageLevel.MEMORY_AND_DISK)
     train = records.filter(F.col("part") == TRAIN)
-    return Experiment(records, fit_demand_model(train, spec), spec)
+    return Experiment(records, fit_demand_model(train, spec), spec, rejected)
 
 
 def holdout_experiment(spark: SparkSession, folder: str, spec: ModelSpec = ModelSpec()) -> Experiment:
