@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalcast.operators.evaluation import error_breakdown, rmse
@@ -31,6 +31,7 @@ from pedalcast.operators.model import (
 )
 from pedalcast.operators.quality import drop_repeated_records, flag_problems, split_usable, usability_checks
 from pedalcast.operators.split import TEST, TRAIN, with_part
+from pedalcast.plans import duck
 from pedalcast.plans.features import VARIANT_14, variant_features
 from pedalcast.session import fresh_dir
 from pedalcast.sources.tables import read_table
@@ -246,9 +247,65 @@ __all__ = [
     "linear_regression_fit",
     "linear_regression_one_feature",
     "linear_regression_variant14",
+    "prediction_drift_by_month",
+    "station_share_of_demand",
     "residuals_by_hour",
     "rmse_holdout",
     "rmse_hourly_mean_baseline",
     "score_holdout",
     "usable_records",
 ]
+
+
+def prediction_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out bias per calendar month: where the shared model over- or under-predicts by season.
+
+    One row per (year, month) of held-out records: ``n``, ``mean_label``,
+    ``mean_prediction`` and ``bias`` (mean of prediction - label).
+    """
+    scored = holdout_experiment(spark, folder).scored_holdout(("obs_id", "datetime", "label"))
+    with_parts = with_date_parts(scored)
+    return with_parts.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col("label").cast("double")).alias("mean_label"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg(F.col("prediction") - F.col("label")).alias("bias"),
+    )
+
+
+def station_share_of_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's share of usable training records and of their total demand.
+
+    One aggregate per station (partial on the map side, so the large
+    undocked group costs one partial row per task), then shares over the
+    per-station totals, which hold one row per station.
+    """
+    records, _ = usable_records(read_table(spark, folder, "rental_hours"))
+    per_station = (
+        records.filter(F.col("part") == TRAIN)
+        .groupBy("station_id")
+        .agg(F.count(F.lit(1)).alias("records"), F.sum("label").cast("bigint").alias("demand"))
+    )
+    everything = Window.partitionBy()
+    return per_station.select(
+        "station_id",
+        "records",
+        "demand",
+        (F.col("records") / F.sum("records").over(everything)).alias("record_share"),
+        (F.col("demand") / F.sum("demand").over(everything)).alias("demand_share"),
+    )
+
+
+STATION_SHARE_OF_DEMAND_SQL = f"""
+WITH usable AS (
+  SELECT * FROM (SELECT DISTINCT ON (obs_id) * FROM rental_hours) WHERE {duck.first_problem()} IS NULL
+),
+train AS (SELECT * FROM usable WHERE {duck.keyed_bucket('obs_id')} < 70),
+per_station AS (
+  SELECT station_id, count(*) AS records, CAST(sum("count") AS BIGINT) AS demand FROM train GROUP BY station_id
+)
+SELECT station_id, records, demand,
+       records / sum(records) OVER () AS record_share,
+       demand / sum(demand) OVER () AS demand_share
+FROM per_station
+"""

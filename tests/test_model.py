@@ -179,3 +179,11 @@ def with_unseen_index(exp, df):
     model = with_unseen_kept(exp.model)
     prep_and_index = PipelineModel(model.stages[:2])
     return prep_and_index.transform(df).first()["workingday_Index"]
+
+
+def test_monthly_drift_adds_up(spark, folder):
+    total = modeling.rmse_holdout(spark, folder).first()
+    months = modeling.prediction_drift_by_month(spark, folder).collect()
+    assert sum(r["n"] for r in months) == total["n"]
+    scored = modeling.score_holdout(spark, folder).agg(F.avg(F.col("prediction") - F.col("label"))).first()[0]
+    assert abs(sum(r["n"] * r["bias"] for r in months) / total["n"] - scored) < 1e-9

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pedalcast.plans import batch, features, feed, records
+from pedalcast.plans import batch, features, feed, modeling, records
 from tests.compare import assert_same_rows, duck_connection
 
 PAIRS = {
@@ -34,6 +34,7 @@ PAIRS = {
     "quarantine_feed_lines": (feed.quarantine_feed_lines, feed.QUARANTINE_FEED_LINES_SQL),
     "feed_line_quality": (feed.feed_line_quality, feed.FEED_LINE_QUALITY_SQL),
     "unscorable_requests": (batch.unscorable_requests, batch.UNSCORABLE_REQUESTS_SQL),
+    "station_share_of_demand": (modeling.station_share_of_demand, modeling.STATION_SHARE_OF_DEMAND_SQL),
 }
 
 
