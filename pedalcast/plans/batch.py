@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from pedalcast.operators.model import score
 from pedalcast.plans import duck
+from pedalcast.plans.modeling import usable_records
 from pedalcast.plans.train import saved_demand_model
 from pedalcast.registry import load_model
 from pedalcast.session import fresh_dir
 from pedalcast.sinks.csv import write_csv
 from pedalcast.sources.csv import read_csv_by_header
 from pedalcast.sources.tables import read_table
-from pedalcast.spec import DEMAND_REQUESTS_SCHEMA
+from pedalcast.spec import DEMAND_REQUESTS_SCHEMA, NUMERIC_COLUMNS
 
 
 def read_requests(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
@@ -143,3 +144,34 @@ SELECT req_id, reason FROM reasons WHERE reason IS NOT NULL
 
 
 UNSCORABLE_REQUESTS_SQL = _unscorable_sql()
+
+
+def request_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per numeric input, its mean and spread over forecast requests against the training part.
+
+    ``shift`` is the difference of means in training standard deviations; a
+    large value flags requests unlike the history the model learned from.
+    Each side is one aggregate over the four unpivoted inputs, partial on the
+    map side; the two four-row results are then joined.
+    """
+    def profile(df: DataFrame, prefix: str) -> DataFrame:
+        values = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in NUMERIC_COLUMNS
+        ]))
+        return (
+            df.select(values.alias("v"))
+            .select("v.feature", "v.value")
+            .filter(F.col("value").isNotNull())
+            .groupBy("feature")
+            .agg(
+                F.count(F.lit(1)).alias(f"{prefix}_n"),
+                F.avg("value").alias(f"{prefix}_mean"),
+                F.stddev_samp("value").alias(f"{prefix}_sd"),
+            )
+        )
+
+    records, _ = usable_records(read_table(spark, folder, "rental_hours"))
+    train = profile(records.filter(F.col("part") == "train"), "train")
+    requests = profile(read_table(spark, folder, "demand_requests"), "request")
+    joined = train.join(requests, "feature", "full_outer")
+    return joined.withColumn("shift", (F.col("request_mean") - F.col("train_mean")) / F.col("train_sd"))

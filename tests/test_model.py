@@ -187,3 +187,14 @@ def test_monthly_drift_adds_up(spark, folder):
     assert sum(r["n"] for r in months) == total["n"]
     scored = modeling.score_holdout(spark, folder).agg(F.avg(F.col("prediction") - F.col("label"))).first()[0]
     assert abs(sum(r["n"] * r["bias"] for r in months) / total["n"] - scored) < 1e-9
+
+
+def test_request_drift_matches_direct_statistics(spark, folder):
+    rows = {r["feature"]: r for r in batch.request_feature_drift(spark, folder).collect()}
+    assert set(rows) == {"temp", "atemp", "humidity", "windspeed"}
+    temps = [r[0] for r in spark.read.parquet(f"{folder}/demand_requests.parquet").select("temp").collect() if r[0] is not None]
+    assert rows["temp"]["request_n"] == len(temps)
+    assert abs(rows["temp"]["request_mean"] - float(np.mean(temps))) < 1e-9
+    assert abs(rows["temp"]["request_sd"] - float(np.std(temps, ddof=1))) < 1e-9
+    train_n = modeling.holdout_experiment(spark, folder).train.filter("temp IS NOT NULL").count()
+    assert rows["temp"]["train_n"] == train_n
