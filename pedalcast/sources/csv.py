@@ -97,12 +97,17 @@ def read_csv_by_header(
     path: str,
     schema: T.StructType,
     row_key: str | None = None,
+    multi_line: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """``(typed, bad_fields)`` for the CSV files under ``path``.
 
     Columns are matched to ``schema`` by header name without regard to case.
     ``bad_fields`` has ``file``, ``column``, ``value`` and the row's ``row_key``
     value (when given), one row per field that does not convert.
+
+    ``multi_line`` allows quoted fields to hold line breaks, which makes each
+    file one task; for large files known to have none, pass False so files
+    are split across tasks.
     """
     groups = file_headers(spark, path)
     if not groups:
@@ -111,7 +116,8 @@ def read_csv_by_header(
     texts = []
     for header, files in groups.items():
         positional = T.StructType([T.StructField(f"__c{i}", T.StringType(), True) for i in range(len(header))])
-        raw = spark.read.options(**CSV_OPTIONS).schema(positional).csv(files)
+        options = {**CSV_OPTIONS, "multiLine": "true" if multi_line else "false"}
+        raw = spark.read.options(**options).schema(positional).csv(files)
         by_name = {h.lower(): f"__c{i}" for i, h in enumerate(header)}
         missing = [n for n in wanted if n not in by_name]
         if missing:

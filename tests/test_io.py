@@ -113,3 +113,13 @@ def test_jdbc_replace_in_one_transaction(spark, scratch):
     replace_jdbc(b, url, "latest", props)
     replace_jdbc(b, url, "latest", props)
     assert [tuple(r) for r in read_jdbc(spark, url, "latest", props).collect()] == [(3, "日本", 3.0)]
+
+
+def test_csv_without_multiline_reads_the_same(spark, scratch):
+    path = f"{scratch}/plain"
+    # No field below holds a line break, so both read modes must agree.
+    rows = [r for r in ROWS if r[2] is None or "\n" not in r[2]]
+    _write_two_orders(spark, rows, path)
+    a, _ = read_csv_by_header(spark, path, DEMAND_REQUESTS_SCHEMA)
+    b, _ = read_csv_by_header(spark, path, DEMAND_REQUESTS_SCHEMA, multi_line=False)
+    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect()) == sorted(rows)
