@@ -1 +1 @@
-"""Readers: Parquet tables, CSV files bound by header name, JDBC tables."""
+"""Readers: Parquet tables by name, and CSV files bound to a schema by header name."""
