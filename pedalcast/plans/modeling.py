@@ -248,6 +248,7 @@ __all__ = [
     "linear_regression_one_feature",
     "linear_regression_variant14",
     "prediction_drift_by_month",
+    "score_calibration_by_decile",
     "station_share_of_demand",
     "residuals_by_hour",
     "rmse_holdout",
@@ -309,3 +310,31 @@ SELECT station_id, records, demand,
        demand / sum(demand) OVER () AS demand_share
 FROM per_station
 """
+
+
+def score_calibration_by_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out records grouped by decile of predicted demand: mean prediction against mean label.
+
+    The nine decile boundaries come from Spark's distributed approximate
+    percentile (no single task sees all predictions); each record is then
+    bucketed by a plain expression and the buckets aggregated. A calibrated
+    model has ``mean_prediction`` close to ``mean_label`` in every decile.
+    """
+    scored = holdout_experiment(spark, folder).scored_holdout(("obs_id", "label"))
+    cuts = scored.agg(
+        F.percentile_approx("prediction", [i / 10 for i in range(1, 10)], 10000).alias("cuts")
+    ).first()["cuts"]
+    decile = F.lit(1)
+    for cut in cuts:
+        decile = decile + F.when(F.col("prediction") > F.lit(float(cut)), 1).otherwise(0)
+    return (
+        scored.withColumn("decile", decile.cast("int"))
+        .groupBy("decile")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("prediction").alias("min_prediction"),
+            F.max("prediction").alias("max_prediction"),
+            F.avg("prediction").alias("mean_prediction"),
+            F.avg(F.col("label").cast("double")).alias("mean_label"),
+        )
+    )

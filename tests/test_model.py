@@ -198,3 +198,12 @@ def test_request_drift_matches_direct_statistics(spark, folder):
     assert abs(rows["temp"]["request_sd"] - float(np.std(temps, ddof=1))) < 1e-9
     train_n = modeling.holdout_experiment(spark, folder).train.filter("temp IS NOT NULL").count()
     assert rows["temp"]["train_n"] == train_n
+
+
+def test_calibration_deciles_cover_the_holdout(spark, folder):
+    total = modeling.rmse_holdout(spark, folder).first()["n"]
+    rows = sorted(modeling.score_calibration_by_decile(spark, folder).collect(), key=lambda r: r["decile"])
+    assert sum(r["n"] for r in rows) == total
+    assert [r["decile"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 10
+    assert all(a["max_prediction"] <= b["min_prediction"] for a, b in zip(rows, rows[1:]))
+    assert all(abs(r["n"] - total / 10) <= total / 10 * 0.5 for r in rows)
