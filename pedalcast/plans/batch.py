@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.operators.model import score
 from pedalcast.plans import duck
-from pedalcast.plans.modeling import usable_records
+from pedalcast.plans.modeling import stored_records
 from pedalcast.plans.train import saved_demand_model
 from pedalcast.registry import load_model
 from pedalcast.session import fresh_dir
@@ -170,7 +170,7 @@ def request_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
 
-    records, _ = usable_records(read_table(spark, folder, "rental_hours"))
+    records, _ = stored_records(spark, folder)
     train = profile(records.filter(F.col("part") == "train"), "train")
     requests = profile(read_table(spark, folder, "demand_requests"), "request")
     joined = train.join(requests, "feature", "full_outer")

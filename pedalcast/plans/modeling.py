@@ -75,42 +75,67 @@ _EXPERIMENTS: dict[tuple, Experiment] = {}
 _LOCK = threading.Lock()
 
 
+def store_records(history: DataFrame, spec: ModelSpec, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write every deduplicated record once, partitioned by usability, and read both parts back.
+
+    ``work_dir`` is a new folder on shared storage. One pass yields the usable
+    records (with ``part`` and ``label``) and the rejected ones (with
+    ``reason``). The lineage is cut there: a lost executor costs a re-read,
+    not a new deduplication shuffle of the whole history, and later passes
+    read only the partition and columns they use.
+    """
+    path = work_dir.rstrip("/") + "/records"
+    flagged = flag_problems(drop_repeated_records(history, "obs_id"), usability_checks(spec.label))
+    flagged = with_part(flagged, key="obs_id", seed=spec.split_seed, train_fraction=spec.train_fraction)
+    status = F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("rejected"))
+    flagged.withColumn("status", status).write.partitionBy("status").parquet(path)
+    stored = history.sparkSession.read.parquet(path)
+    records = rename_label(stored.filter(F.col("status") == "usable").drop("status", "reason"), spec.label)
+    rejected = stored.filter(F.col("status") == "rejected").drop("status", "part")
+    return records, rejected
+
+
+def fit_on_records(records: DataFrame, spec: ModelSpec = ModelSpec(), rejected: DataFrame | None = None) -> Experiment:
+    train = records.filter(F.col("part") == TRAIN)
+    return Experiment(records, fit_demand_model(train, spec), spec, rejected)
+
+
 def fit_experiment(history: DataFrame, spec: ModelSpec = ModelSpec(), work_dir: str | None = None) -> Experiment:
     """Usable records of ``history``, keyed split, and the pipeline fitted on the training part.
 
     The fit reads the records several times and the held-out queries reuse
-    them, so they are computed once. With ``work_dir`` (a folder on shared
-    storage) every deduplicated record is written there once as Parquet,
-    partitioned by whether it is usable, and read back. One pass yields
-    both the usable records and the rejected ones with their reasons. The
-    lineage is cut, so a lost executor costs a re-read instead of a new
-    deduplication shuffle of the whole history, and later passes read only
-    the partition and columns they use. Without ``work_dir`` the records are
-    persisted in executor memory, spilling to disk.
+    them, so they are computed once: written to ``work_dir`` when given
+    (see ``store_records``), otherwise persisted in executor memory,
+    spilling to disk.
     """
     if work_dir:
-        path = work_dir.rstrip("/") + "/records"
-        flagged = flag_problems(drop_repeated_records(history, "obs_id"), usability_checks(spec.label))
-        flagged = with_part(flagged, key="obs_id", seed=spec.split_seed, train_fraction=spec.train_fraction)
-        status = F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("rejected"))
-        flagged.withColumn("status", status).write.partitionBy("status").parquet(path)
-        stored = history.sparkSession.read.parquet(path)
-        records = rename_label(stored.filter(F.col("status") == "usable").drop("status", "reason"), spec.label)
-        rejected = stored.filter(F.col("status") == "rejected").drop("status", "part")
+        records, rejected = store_records(history, spec, work_dir)
     else:
         records, rejected = usable_records(history, spec)
         records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    train = records.filter(F.col("part") == TRAIN)
-    return Experiment(records, fit_demand_model(train, spec), spec, rejected)
+    return fit_on_records(records, spec, rejected)
+
+
+_RECORDS: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+
+
+def stored_records(spark: SparkSession, folder: str, spec: ModelSpec = ModelSpec()) -> tuple[DataFrame, DataFrame]:
+    """``(usable, rejected)`` records of ``folder``'s history, written once per session."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), spec)
+    with _LOCK:
+        if key not in _RECORDS:
+            history = read_table(spark, folder, "rental_hours")
+            _RECORDS[key] = store_records(history, spec, fresh_dir(spark, "records"))
+        return _RECORDS[key]
 
 
 def holdout_experiment(spark: SparkSession, folder: str, spec: ModelSpec = ModelSpec()) -> Experiment:
     """The fitted experiment for ``folder``'s history, fitted once per session."""
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), spec)
+    records, rejected = stored_records(spark, folder, spec)
     with _LOCK:
         if key not in _EXPERIMENTS:
-            history = read_table(spark, folder, "rental_hours")
-            _EXPERIMENTS[key] = fit_experiment(history, spec, fresh_dir(spark, "experiment"))
+            _EXPERIMENTS[key] = fit_on_records(records, spec, rejected)
         return _EXPERIMENTS[key]
 
 
@@ -161,8 +186,8 @@ def gbt_staged_rmse(spark: SparkSession, folder: str) -> DataFrame:
 
 def rmse_hourly_mean_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out RMSE of predicting each hour's mean training demand."""
-    records, _ = usable_records(read_table(spark, folder, "rental_hours"))
-    records = with_date_parts(records.drop("day", "month", "year", "hour"))
+    records, _ = stored_records(spark, folder)
+    records = with_date_parts(records)
     baseline = (
         records.filter(F.col("part") == TRAIN)
         .groupBy("hour")
@@ -281,7 +306,7 @@ def station_share_of_demand(spark: SparkSession, folder: str) -> DataFrame:
     undocked group costs one partial row per task), then shares over the
     per-station totals, which hold one row per station.
     """
-    records, _ = usable_records(read_table(spark, folder, "rental_hours"))
+    records, _ = stored_records(spark, folder)
     per_station = (
         records.filter(F.col("part") == TRAIN)
         .groupBy("station_id")
