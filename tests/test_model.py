@@ -207,3 +207,15 @@ def test_calibration_deciles_cover_the_holdout(spark, folder):
     assert [r["decile"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 10
     assert all(a["max_prediction"] <= b["min_prediction"] for a, b in zip(rows, rows[1:]))
     assert all(abs(r["n"] - total / 10) <= total / 10 * 0.5 for r in rows)
+
+
+def test_record_store_splits_every_record_once(spark, folder):
+    from pedalcast.plans import records as record_queries
+
+    usable, rejected = modeling.stored_records(spark, folder)
+    ids = spark.read.parquet(f"{folder}/rental_hours.parquet").select("obs_id").distinct().count()
+    assert usable.count() + rejected.count() == ids
+    assert usable.join(rejected, "obs_id").count() == 0
+    want = {tuple(r) for r in record_queries.validate_observations(spark, folder).distinct().collect()}
+    got = {tuple(r) for r in rejected.select("obs_id", "reason").collect()}
+    assert got == want
