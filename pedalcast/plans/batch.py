@@ -175,3 +175,29 @@ def request_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     requests = profile(read_table(spark, folder, "demand_requests"), "request")
     joined = train.join(requests, "feature", "full_outer")
     return joined.withColumn("shift", (F.col("request_mean") - F.col("train_mean")) / F.col("train_sd"))
+
+
+def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records each job sets aside, per source table and reason.
+
+    ``rental_hours``: distinct records the train job cannot use;
+    ``demand_requests``: requests the batch scorer cannot score. Two small
+    aggregates over the jobs' own reject outputs, stacked.
+    """
+    _, rejected_history = stored_records(spark, folder)
+    history = rejected_history.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+    requests = unscorable_requests(spark, folder).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+    return history.select(F.lit("rental_hours").alias("source"), "reason", "n").unionByName(
+        requests.select(F.lit("demand_requests").alias("source"), "reason", "n")
+    )
+
+
+REJECTS_BY_REASON_SQL = f"""
+WITH history AS (
+  SELECT {duck.first_problem()} AS reason FROM (SELECT DISTINCT ON (obs_id) * FROM rental_hours)
+),
+requests AS ({UNSCORABLE_REQUESTS_SQL})
+SELECT 'rental_hours' AS source, reason, count(*) AS n FROM history WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'demand_requests' AS source, reason, count(*) AS n FROM requests GROUP BY reason
+"""

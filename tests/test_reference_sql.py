@@ -35,6 +35,7 @@ PAIRS = {
     "feed_line_quality": (feed.feed_line_quality, feed.FEED_LINE_QUALITY_SQL),
     "unscorable_requests": (batch.unscorable_requests, batch.UNSCORABLE_REQUESTS_SQL),
     "station_share_of_demand": (modeling.station_share_of_demand, modeling.STATION_SHARE_OF_DEMAND_SQL),
+    "rejects_by_reason": (batch.rejects_by_reason, batch.REJECTS_BY_REASON_SQL),
 }
 
 
