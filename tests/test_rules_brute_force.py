@@ -97,3 +97,20 @@ def test_date_parts_match_rules(spark, texts):
     got = {r["i"]: (r["day"], r["month"], r["year"], r["hour"]) for r in with_date_parts(df).collect()}
     for i, text in enumerate(texts):
         assert got[i] == parts(text), repr(text)
+
+
+def keyed_part_by_hand(obs_id, seed=123):
+    import hashlib
+
+    h = int(hashlib.md5(f"{seed}:{obs_id}".encode()).hexdigest()[:8], 16)
+    return "train" if h % 100 < 70 else "test"
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ids=st.lists(st.integers(-(2 ** 63), 2 ** 63 - 1), min_size=1, max_size=200))
+def test_keyed_split_matches_md5(spark, ids):
+    from pedalcast.operators.split import keyed_part
+
+    df = spark.createDataFrame([(i,) for i in ids], "obs_id bigint")
+    got = [(r[0], r[1]) for r in df.select("obs_id", keyed_part("obs_id")).collect()]
+    assert all(part == keyed_part_by_hand(i) for i, part in got)
