@@ -23,9 +23,9 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -42,7 +42,7 @@ GIANT_CHARS = 1 << 16
 CHUNK_CHARS = 1 << 14
 SPACE = "▁"
 #: Words whose pieces a task remembers; most words of a text have come before.
-MOST_WORDS = 300_000
+MOST_WORDS = 100_000
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -91,20 +91,21 @@ class PieceModel:
         self.longest = max(map(len, self.ids))
         self.words_apart = all(SPACE not in p.lstrip(SPACE) for p in self.ids)
         self.joined: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a normalised text; word by word where no piece spans two words."""
         if not self.words_apart:
-            return self.plain.encode(text)
+            return np.array(self.plain.encode(text), np.int32)
         words = WORD.findall(text)
         new = set(words).difference(self.words)
         if new and len(self.words) > MOST_WORDS:
             self.words.clear()
             new = set(words)
         listed = list(new)
-        self.words.update(zip(listed, map(tuple, self.plain.encode(listed)), strict=True))
-        return list(chain.from_iterable(map(self.words.__getitem__, words)))
+        for word, ids in zip(listed, self.plain.encode(listed), strict=True):
+            self.words[word] = array("i", ids).tobytes()
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def starting(self, text: str, at: int) -> Iterator[tuple[str, tuple[int, ...], float]]:
         """The pieces that the text has at a position; a character without a piece stands for its bytes."""
@@ -149,7 +150,7 @@ class PieceModel:
             before = ending.pop(at, ())
             if before and at < last_word and (self.word_start(text, at) or not entry and at == begin):
                 best = max(before, key=lambda s: s.score)
-                ids = tuple(self.encode(text[at:last_word]))
+                ids = tuple(self.encode(text[at:last_word]).tolist())
                 score = best.score + sum(self.scores[i] for i in ids)
                 ending = {last_word: [Step("", ids, at, last_word, score, best)]}
                 at = last_word
@@ -274,7 +275,7 @@ def encode(
     def encoded(texts: pd.Series) -> pd.Series:
         loaded = _loaded(model)
         normal = loaded.library.normalize
-        return pd.Series([None if t is None else np.array(loaded.encode(normal(t)), np.int32) for t in texts], dtype=object)
+        return pd.Series([None if t is None else loaded.encode(normal(t)) for t in texts], dtype=object)
 
     docs = docs.drop(*[c for c in docs.columns if c.lower() == into.lower()])
     key = free_name(docs, "text_key")
