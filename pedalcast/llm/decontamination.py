@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.llm.staging import bound_batches
+
 #: 1: the token counts; 0: it is ignored. Each mask has eight tokens that count.
 MASKS = ("11111111", "110110110011", "101101011101", "111010010111")
 SPAN = max(map(len, MASKS))
@@ -144,6 +146,7 @@ def benchmark_overlaps(
     def layout(df: DataFrame) -> str:
         return f"id {df.schema['id'].dataType.simpleString()}, seed long, around array<long>, size long"
 
+    bound_batches(docs.sparkSession)
     known = benchmark.select(F.col(item_key).alias("id"), F.col(item_text).alias("text"))
     items = known.mapInPandas(all_positions, layout(known))
     table = docs.sparkSession.sparkContext.broadcast(_seed_table(items))

@@ -19,10 +19,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.llm.staging import bound_batches
+
 UNKNOWN = "und"
 SEGMENT = 256
 #: Characters parsed at once; bounds the memory of a task.
-TOGETHER = 4_000_000
+TOGETHER = 2_000_000
 #: Characters with a code of their own; all others share one.
 ALPHABET = 254
 
@@ -206,6 +208,7 @@ def for_training(key: str) -> Column:
 
 def identify_language(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, learned from the labelled rows of ``docs`` outside the held-out quarter."""
+    bound_batches(docs.sparkSession)
     sample = training_sample(docs.where(for_training(key)), text, lang, key)
     found = predicted_language(F.col(text), sample)
     return docs.withColumn("found", found).select(

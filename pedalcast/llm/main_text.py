@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.llm.staging import free_name, staged, without
+from pedalcast.llm.staging import bound_batches, free_name, staged, without
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
@@ -193,6 +193,7 @@ def extract_main_text(pages: DataFrame, page: str = "html", url: str = "url") ->
     empty pages have an empty text. Pages without a host vote together. Votes
     that tie go to the path with more text, then to the first by name.
     """
+    bound_batches(pages.sparkSession)
     pages = without(pages, "text") if page.lower() != "text" else pages
     host, container = free_name(pages, "host"), free_name(pages, "container")
     vote = F.pandas_udf(_votes, "path string, chars long")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.llm.components import connected_components
-from pedalcast.llm.staging import staged
+from pedalcast.llm.staging import bound_batches, staged
 
 WORDS = 5
 THRESHOLD = 75
@@ -149,6 +149,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     row is kept only if its group has no other key. Rows that repeat a key
     repeat in the result.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
     sketches = staged(

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as proto
 
-from pedalcast.llm.staging import free_name, staged
+from pedalcast.llm.staging import bound_batches, free_name, staged
 
 MODEL_FILE = "piece_bpe_32k.model"
 GIANT_CHARS = 1 << 16
@@ -277,6 +277,7 @@ def encode(
         normal = loaded.library.normalize
         return pd.Series([None if t is None else loaded.encode(normal(t)) for t in texts], dtype=object)
 
+    bound_batches(docs.sparkSession)
     docs = docs.drop(*[c for c in docs.columns if c.lower() == into.lower()])
     key = free_name(docs, "text_key")
     giant = F.coalesce(F.length(text) > giant_chars, F.lit(False))

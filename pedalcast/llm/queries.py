@@ -21,6 +21,7 @@ from pedalcast.llm import (
     sharding,
     warc,
 )
+from pedalcast.llm.staging import bound_batches
 from pedalcast.session import fresh_dir
 from pedalcast.sources.tables import read_table
 
@@ -99,6 +100,7 @@ def document_benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds secrets: known forms and random-looking strings."""
+    bound_batches(spark)
     found = read_table(spark, folder, "documents").select("doc_id", secret_spans.secret_spans(F.col("text")).alias("found"))
     return found.select(
         "doc_id", "found.n_assign", "found.n_access", "found.n_hex", F.col("found.known_sha256").alias("base_sha256"), "found.spans"

@@ -6,7 +6,7 @@ recomputation, and Spark plans the next joins from the table's real size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.session import fresh_dir
 
@@ -19,6 +19,19 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Text that Spark hands to a Python worker at once.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches by bytes.
+
+    Spark's own limit counts rows, and 10,000 long documents do not fit a
+    worker's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def free_name(df: DataFrame, stem: str) -> str:
     """A column name starting with ``stem`` that ``df`` does not have, in any case."""
     taken = {c.lower() for c in df.columns}
