@@ -29,7 +29,7 @@ TOGETHER = 2_000_000
 ALPHABET = 254
 
 
-def training_sample(labelled: DataFrame, text: str, lang: str, key: str, pieces: int = 60, piece_chars: int = 600) -> dict[str, str]:
+def training_sample(labelled: DataFrame, text: str, lang: str, key: str, pieces: int = 40, piece_chars: int = 500) -> dict[str, str]:
     """Up to ``pieces`` openings of labelled texts for each language, picked by a hash of the key.
 
     This is the only text the classifier learns from: at most
@@ -153,7 +153,7 @@ class CrossParser:
             return np.where(spoken[:, None], totals / lengths[:, None], np.nan)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(sample: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(dict(sample))
 

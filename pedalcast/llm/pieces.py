@@ -42,7 +42,7 @@ GIANT_CHARS = 1 << 16
 CHUNK_CHARS = 1 << 14
 SPACE = "▁"
 #: Words whose pieces a task remembers; most words of a text have come before.
-MOST_WORDS = 100_000
+MOST_WORDS = 50_000
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 

@@ -20,7 +20,7 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 
 
 #: Text that Spark hands to a Python worker at once.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
