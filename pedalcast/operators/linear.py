@@ -69,7 +69,7 @@ def least_squares(df: DataFrame, inputs: Sequence[Column], label: Column) -> Lin
     # constant inputs (zero variance) get coefficient 0.
     diag = np.diag(gram)
     scale = np.sqrt(np.where(diag > 0, diag, 1.0))
-    beta_scaled, *_ = np.linalg.lstsq(gram / np.outer(scale, scale), rhs / scale, rcond=1e-10)
+    beta_scaled, *_ = np.linalg.lstsq(gram / np.outer(scale, scale), rhs / scale, rcond=1e-14)
     beta = beta_scaled / scale
     intercept = my - float(beta @ mx)
     return LinearFit(intercept, tuple(float(b) for b in beta), n)

@@ -55,6 +55,9 @@ def train_test_split(
     With ``key`` the split is keyed and repeatable; without it, it is a seeded
     random draw per row.
     """
+    if key is None:
+        train, test = df.randomSplit([float(w) for w in weights], seed)
+        return train, test
     fraction = weights[0] / (weights[0] + weights[1])
     marked = with_part(df, key, seed, fraction, "__part")
     train = marked.filter(F.col("__part") == TRAIN).drop("__part")

@@ -24,20 +24,30 @@ from pedalcast.plans.train import saved_demand_model
 from pedalcast.registry import load_model
 from pedalcast.session import fresh_dir
 from pedalcast.sinks.csv import write_csv
+from pedalcast.sinks.rejects import write_rejects
 from pedalcast.sources.csv import read_csv_by_header
-from pedalcast.sources.tables import read_table
+from pedalcast.sources.tables import declared_columns, read_table
 from pedalcast.spec import DEMAND_REQUESTS_SCHEMA, NUMERIC_COLUMNS
 
 
-def read_requests(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+#: Columns that scoring does without.
+OPTIONAL_COLUMNS = ("req_id", "station_id")
+
+
+def read_requests(
+    spark: SparkSession, path: str, fmt: str = "csv", rejects_path: str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Forecast requests with the declared names and types; ``OPTIONAL_COLUMNS`` may be missing.
+
+    CSV fields that do not convert are null and go to ``<rejects_path>-fields``
+    with their row's id.
+    """
     if fmt == "csv":
-        typed, _ = read_csv_by_header(spark, path, DEMAND_REQUESTS_SCHEMA)
+        typed, unconverted = read_csv_by_header(spark, path, DEMAND_REQUESTS_SCHEMA, "req_id", multi_line, OPTIONAL_COLUMNS)
+        if rejects_path:
+            write_rejects(unconverted, f"{rejects_path.rstrip('/')}-fields")
         return typed
-    raw = spark.read.parquet(path)
-    by_lower = {c.lower(): c for c in raw.columns}
-    return raw.select(
-        *[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in DEMAND_REQUESTS_SCHEMA.fields]
-    )
+    return declared_columns(spark.read.parquet(path), DEMAND_REQUESTS_SCHEMA, OPTIONAL_COLUMNS)
 
 
 def score_requests(
@@ -45,8 +55,9 @@ def score_requests(
     model_path: str,
     keep_unseen: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """``(scored, rejected)``: ``req_id, datetime, prediction`` and the rest with reasons."""
-    return score(load_model(model_path), requests, keep=["req_id", "datetime"], keep_unseen=keep_unseen)
+    """``(scored, rejected)``: ``req_id`` (if there is one), ``datetime, prediction`` and the rest with reasons."""
+    keep = [c for c in ("req_id", "datetime") if c in requests.columns]
+    return score(load_model(model_path), requests, keep=keep, keep_unseen=keep_unseen)
 
 
 def batch_score_job(
@@ -58,13 +69,14 @@ def batch_score_job(
     fmt: str = "csv",
     keep_unseen: bool = False,
     single_file: bool = True,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Score the requests and write ``prediction, datetime`` as CSV, replacing ``output_path``."""
-    requests = read_requests(spark, requests_path, fmt)
+    requests = read_requests(spark, requests_path, fmt, rejects_path, multi_line)
     scored, rejected = score_requests(requests, model_path, keep_unseen)
     write_csv(scored.select("prediction", "datetime"), output_path, single_file=single_file)
     if rejects_path:
-        rejected.write.mode("errorifexists").parquet(rejects_path)
+        write_rejects(rejected, rejects_path)
     return scored
 
 
@@ -76,7 +88,7 @@ def batch_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     requests = read_table(spark, folder, "demand_requests")
     scored, rejected = score_requests(requests, model_path)
     write_csv(scored.select("prediction", "datetime"), output, single_file=True)
-    rejected.write.mode("errorifexists").parquet(rejects)
+    write_rejects(rejected, rejects)
     return scored.select("req_id", "datetime", "prediction")
 
 
@@ -93,15 +105,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("requests", help="forecast requests (CSV folder with a header, or Parquet)")
     parser.add_argument("model", help="folder of the saved model")
     parser.add_argument("output", help="output folder, replaced by one headerless CSV file")
-    parser.add_argument("--rejects", help="new folder for unscorable requests with reasons (must not exist)")
+    parser.add_argument("--rejects", help="folder for unscorable requests with reasons; each run adds a partition")
     parser.add_argument("--format", default="csv", choices=["csv", "parquet"])
     parser.add_argument("--keep-unseen", action="store_true")
+    parser.add_argument("--single-line", action="store_true", help="no CSV field holds a line break, so large files can be split")
     parser.add_argument("--many-files", action="store_true", help="write one part file per partition")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("demand-batch-score").getOrCreate()
     batch_score_job(
         spark, args.requests, args.model, args.output, args.rejects, args.format,
-        args.keep_unseen, not args.many_files,
+        args.keep_unseen, not args.many_files, not args.single_line,
     )
 
 

@@ -9,13 +9,12 @@ aggregates with plain Spark projections and map-side-combined aggregates.
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.operators.evaluation import error_breakdown, rmse
@@ -23,6 +22,7 @@ from pedalcast.operators.features import rename_label, with_date_parts
 from pedalcast.operators.indexing import one_hot_learned
 from pedalcast.operators.linear import least_squares
 from pedalcast.operators.model import (
+    demand_pipeline,
     fit_demand_model,
     score,
     scorable,
@@ -34,8 +34,9 @@ from pedalcast.operators.split import TEST, TRAIN, with_part
 from pedalcast.plans import duck
 from pedalcast.plans.features import VARIANT_14, variant_features
 from pedalcast.session import fresh_dir
-from pedalcast.sources.tables import read_table
+from pedalcast.sources.tables import read_table, table_path
 from pedalcast.spec import FEATURE_ORDER, ModelSpec
+from pedalcast.storage import entries, local_name
 
 
 def usable_records(history: DataFrame, spec: ModelSpec = ModelSpec()) -> tuple[DataFrame, DataFrame]:
@@ -66,8 +67,9 @@ class Experiment:
         return scorable(self.model, self.test)
 
     def scored_holdout(self, keep=("obs_id", "station_id", "datetime", "label", "hour")) -> DataFrame:
-        """Held-out records whose codes the model saw in training, with ``prediction``."""
-        scored, _ = score(self.model, self.test, keep=list(keep))
+        """Held-out records whose codes the model saw in training, with ``prediction``; ids only if the history has them."""
+        absent = {"obs_id", "station_id"} - set(self.records.columns)
+        scored, _ = score(self.model, self.test, keep=[c for c in keep if c not in absent])
         return scored
 
 
@@ -82,11 +84,13 @@ def store_records(history: DataFrame, spec: ModelSpec, work_dir: str) -> tuple[D
     records (with ``part`` and ``label``) and the rejected ones (with
     ``reason``). The lineage is cut there: a lost executor costs a re-read,
     not a new deduplication shuffle of the whole history, and later passes
-    read only the partition and columns they use.
+    read only the partition and columns they use. A history without ``obs_id``
+    keeps every row and is split at random; the draw is written with the rows.
     """
     path = work_dir.rstrip("/") + "/records"
-    flagged = flag_problems(drop_repeated_records(history, "obs_id"), usability_checks(spec.label))
-    flagged = with_part(flagged, key="obs_id", seed=spec.split_seed, train_fraction=spec.train_fraction)
+    key = "obs_id" if "obs_id" in history.columns else None
+    flagged = flag_problems(drop_repeated_records(history, key) if key else history, usability_checks(spec.label))
+    flagged = with_part(flagged, key=key, seed=spec.split_seed, train_fraction=spec.train_fraction)
     status = F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("rejected"))
     flagged.withColumn("status", status).write.partitionBy("status").parquet(path)
     stored = history.sparkSession.read.parquet(path)
@@ -119,9 +123,15 @@ def fit_experiment(history: DataFrame, spec: ModelSpec = ModelSpec(), work_dir:
 _RECORDS: dict[tuple, tuple[DataFrame, DataFrame]] = {}
 
 
+def _history_key(spark: SparkSession, folder: str, spec: ModelSpec) -> tuple:
+    """Names the history as it is now: a changed, added or removed file gives another key."""
+    path = table_path(folder, "rental_hours")
+    return spark.sparkContext.applicationId, local_name(path), tuple(entries(path)), spec
+
+
 def stored_records(spark: SparkSession, folder: str, spec: ModelSpec = ModelSpec()) -> tuple[DataFrame, DataFrame]:
-    """``(usable, rejected)`` records of ``folder``'s history, written once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), spec)
+    """``(usable, rejected)`` records of ``folder``'s history, written once while its files are unchanged."""
+    key = _history_key(spark, folder, spec)
     with _LOCK:
         if key not in _RECORDS:
             history = read_table(spark, folder, "rental_hours")
@@ -130,8 +140,8 @@ def stored_records(spark: SparkSession, folder: str, spec: ModelSpec = ModelSpec
 
 
 def holdout_experiment(spark: SparkSession, folder: str, spec: ModelSpec = ModelSpec()) -> Experiment:
-    """The fitted experiment for ``folder``'s history, fitted once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), spec)
+    """The fitted experiment for ``folder``'s history, fitted once while its files are unchanged."""
+    key = _history_key(spark, folder, spec)
     records, rejected = stored_records(spark, folder, spec)
     with _LOCK:
         if key not in _EXPERIMENTS:
@@ -198,24 +208,23 @@ def rmse_hourly_mean_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return rmse(held, "label", "baseline")
 
 
-def _linear_inputs(exp: Experiment) -> tuple[DataFrame, DataFrame]:
-    """Training and scorable held-out rows with the 18 inputs as columns."""
-    prep_and_index = PipelineModel(exp.model.stages[:2])
-    train = prep_and_index.transform(exp.train)
-    test = prep_and_index.transform(exp.scorable_test)
-    return train, test
+def _linear_inputs(records: DataFrame, spec: ModelSpec = ModelSpec()) -> tuple[DataFrame, DataFrame]:
+    """Training and scorable held-out rows with the 18 inputs as columns; only the indexer is fitted."""
+    train = records.filter(F.col("part") == TRAIN)
+    prepared = Pipeline(stages=demand_pipeline(spec).getStages()[:2]).fit(train)
+    return prepared.transform(train), prepared.transform(scorable(prepared, records.filter(F.col("part") == TEST)))
 
 
 def linear_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares predictions on the 18 features for each held-out record."""
-    train, test = _linear_inputs(holdout_experiment(spark, folder))
+    train, test = _linear_inputs(stored_records(spark, folder)[0])
     fit = least_squares(train, [F.col(c) for c in FEATURE_ORDER], F.col("label"))
     return test.select("obs_id", fit.predict([F.col(c) for c in FEATURE_ORDER]).alias("prediction"))
 
 
 def linear_regression_one_feature(spark: SparkSession, folder: str) -> DataFrame:
     """Closed-form least-squares line of demand on temperature over training records."""
-    train = holdout_experiment(spark, folder).train
+    train = stored_records(spark, folder)[0].filter(F.col("part") == TRAIN)
     slope = F.covar_samp("temp", "label") / F.var_samp("temp")
     stats = train.agg(
         slope.alias("slope"),
@@ -230,7 +239,7 @@ def compare_gbt_linear(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out RMSE of the trees and of least squares on the same rows and features."""
     exp = holdout_experiment(spark, folder)
     trees = rmse(exp.scored_holdout()).select(F.lit("gbt").alias("model"), "rmse", "n")
-    train, test = _linear_inputs(exp)
+    train, test = _linear_inputs(exp.records)
     fit = least_squares(train, [F.col(c) for c in FEATURE_ORDER], F.col("label"))
     linear = rmse(test.withColumn("prediction", fit.predict([F.col(c) for c in FEATURE_ORDER])))
     return trees.unionByName(linear.select(F.lit("linear").alias("model"), "rmse", "n"))
@@ -238,8 +247,8 @@ def compare_gbt_linear(spark: SparkSession, folder: str) -> DataFrame:
 
 def linear_regression_variant14(spark: SparkSession, folder: str) -> DataFrame:
     """Least squares on the alternative 14-input list (numeric codes, learned indexes and vectors)."""
-    exp = holdout_experiment(spark, folder)
-    records = with_date_parts(exp.records.drop("day", "month", "year", "hour"))
+    records, _ = stored_records(spark, folder)
+    records = with_date_parts(records.drop("day", "month", "year", "hour"))
     train = records.filter(F.col("part") == TRAIN)
     encoder = Pipeline(stages=one_hot_learned(["season", "weather"]).getStages()).fit(train)
     labels = dict(zip(["season", "weather"], encoder.stages[0].labelsArray))
@@ -303,8 +312,8 @@ def station_share_of_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's share of usable training records and of their total demand.
 
     One aggregate per station (partial on the map side, so the large
-    undocked group costs one partial row per task), then shares over the
-    per-station totals, which hold one row per station.
+    undocked group costs one partial row per task), then shares of the two
+    overall totals, which are one row.
     """
     records, _ = stored_records(spark, folder)
     per_station = (
@@ -312,13 +321,13 @@ def station_share_of_demand(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("station_id")
         .agg(F.count(F.lit(1)).alias("records"), F.sum("label").cast("bigint").alias("demand"))
     )
-    everything = Window.partitionBy()
+    total = per_station.agg(F.sum("records").alias("records"), F.sum("demand").alias("demand")).first()
     return per_station.select(
         "station_id",
         "records",
         "demand",
-        (F.col("records") / F.sum("records").over(everything)).alias("record_share"),
-        (F.col("demand") / F.sum("demand").over(everything)).alias("demand_share"),
+        (F.col("records") / F.lit(total["records"])).alias("record_share"),
+        (F.col("demand") / F.lit(total["demand"])).alias("demand_share"),
     )
 
 

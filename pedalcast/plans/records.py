@@ -10,6 +10,7 @@ from pedalcast.operators.quality import TRAINING_FEATURE_INPUTS, flag_problems,
 from pedalcast.operators.output import preview
 from pedalcast.operators.split import keyed_part, random_part
 from pedalcast.plans import duck
+from pedalcast.session import fresh_dir
 from pedalcast.sources.tables import read_table
 
 
@@ -22,10 +23,12 @@ DROP_REPEATED_RECORDS_SQL = "SELECT DISTINCT ON (obs_id) * FROM rental_hours"
 
 
 def validate_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the training job cannot use, each with the first reason it fails."""
+    """Rows the training job cannot use, each with the first reason it fails; they are written to a side table."""
     df = read_table(spark, folder, "rental_hours")
     flagged = flag_problems(df.select("obs_id", "datetime", "count", *TRAINING_FEATURE_INPUTS), usability_checks("count"))
-    return flagged.filter(F.col("reason").isNotNull()).select("obs_id", "reason")
+    path = f"{fresh_dir(spark, 'validation')}/rejects"
+    flagged.filter(F.col("reason").isNotNull()).write.parquet(path)
+    return spark.read.parquet(path).select("obs_id", "reason")
 
 
 VALIDATE_OBSERVATIONS_SQL = f"""

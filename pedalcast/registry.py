@@ -1,19 +1,21 @@
 """Saved models: one replaceable folder, or numbered versions published safely.
 
-A published version lives in ``<models>/v<NNNNNN>`` and counts only once its
-completion mark ``_PUBLISHED`` exists. The mark is written after every model
-file, so a scorer that loads "the newest complete version" never sees a
-partly written model, and earlier versions are never touched. Storage is
-reached through ``pyarrow.fs``, so local folders and cluster file systems
-work alike.
+A version is a folder ``<models>/v<NNNNNN>`` that counts only once its mark
+``_PUBLISHED`` exists. The model itself lies in a subfolder of its own, which
+the mark names. The mark is created last, and only one publisher can create
+it, so a scorer never sees a partly written model, a publisher that stopped
+halfway leaves nothing that matters, and two publishers get two versions.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
-import pyarrow.fs as pafs
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from pedalcast import storage
 
 MARK = "_PUBLISHED"
 _VERSION = re.compile(r"^v(\d{6,})$")
@@ -28,39 +30,19 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def saved_signature(path: str) -> tuple:
-    """Changes whenever a model is saved to ``path`` again (its metadata is rewritten)."""
-    fs, inner = _fs(path)
-    info = fs.get_file_info(_join(inner, "metadata"))
-    return (path, info.mtime_ns, info.size)
-
-
-def _fs(path: str):
-    return pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+def saved_signature(path: str) -> tuple[str, str]:
+    """Differs for every saved model: its metadata hold a unique id and the time of saving."""
+    return path, SparkSession.active().read.text(f"{path.rstrip('/')}/metadata").first()[0]
 
 
-def _join(base: str, name: str) -> str:
-    return base.rstrip("/") + "/" + name
+def version_folder(models_dir: str, version: int) -> str:
+    return f"{models_dir.rstrip('/')}/v{version:06d}"
 
 
 def complete_versions(models_dir: str) -> list[int]:
-    """Version numbers whose completion mark exists, ascending."""
-    fs, root = _fs(models_dir)
-    info = fs.get_file_info(root)
-    if info.type == pafs.FileType.NotFound:
-        return []
-    versions = []
-    for entry in fs.get_file_info(pafs.FileSelector(root, recursive=False)):
-        m = _VERSION.match(entry.base_name)
-        if m and entry.type == pafs.FileType.Directory:
-            mark = fs.get_file_info(_join(entry.path, MARK))
-            if mark.type == pafs.FileType.File:
-                versions.append(int(m.group(1)))
-    return sorted(versions)
-
-
-def version_path(models_dir: str, version: int) -> str:
-    return _join(models_dir, f"v{version:06d}")
+    """Version numbers whose mark exists, ascending."""
+    numbers = [int(m[1]) for name, _, _ in storage.entries(models_dir) if (m := _VERSION.match(name))]
+    return sorted(n for n in numbers if storage.exists(f"{version_folder(models_dir, n)}/{MARK}"))
 
 
 def latest_version(models_dir: str) -> int | None:
@@ -68,26 +50,24 @@ def latest_version(models_dir: str) -> int | None:
     return versions[-1] if versions else None
 
 
+def version_path(models_dir: str, version: int) -> str:
+    """The folder of a complete version's model."""
+    folder = version_folder(models_dir, version)
+    return f"{folder}/{storage.first_record(f'{folder}/{MARK}')}"
+
+
 def publish_model(model: PipelineModel, models_dir: str) -> int:
-    """Store ``model`` as the next version and mark it complete; return the version.
+    """Store ``model`` as one more than the highest complete version; return its number.
 
-    The version is one more than the highest complete one. Saving without
-    overwrite fails if another publisher took that folder first; the next
-    number is then tried.
+    What an unfinished publication left in that version's folder is ignored.
+    If another publisher completes the version first, the next one is taken.
     """
-    fs, root = _fs(models_dir)
-    fs.create_dir(root, recursive=True)
-    version = (latest_version(models_dir) or 0) + 1
-    for _ in range(100):
-        path = version_path(models_dir, version)
-        if fs.get_file_info(_fs(path)[1]).type != pafs.FileType.NotFound:
-            version += 1
-            continue
-        model.write().save(path)
-        with fs.open_output_stream(_join(_fs(path)[1], MARK)) as out:
-            out.write(b"complete\n")
-        return version
-    raise RuntimeError(f"could not find a free version folder under {models_dir}")
+    while True:
+        version = (latest_version(models_dir) or 0) + 1
+        folder, name = version_folder(models_dir, version), f"model-{uuid.uuid4().hex}"
+        model.write().save(f"{folder}/{name}")
+        if storage.create_file(f"{folder}/{MARK}", name):
+            return version
 
 
 def load_latest(models_dir: str) -> tuple[int, PipelineModel]:

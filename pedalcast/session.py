@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from pedalcast.storage import make_folder
+
 
 def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -33,6 +35,5 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the shared folder, unique to this call."""
     path = os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=False)
+    make_folder(path)
     return path

@@ -2,8 +2,8 @@
 
 Spark's CSV reader binds columns by position, and with a header it takes the
 names from one file only. Delivered files may order their columns
-differently, so the reader first collects each file's header line (a
-parallel job that reads one line per file), groups files by header, reads
+differently, so the reader first reads each file's header line, whatever its
+length, groups files by header, reads
 each group with a positional all-text schema named after that header, and
 unions the groups after selecting the declared columns by name. There are as
 many union branches as distinct headers, usually one or two.
@@ -15,15 +15,17 @@ reported, with its row, in a side output.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import csv
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalcast.functions.text import strict_double_sql, strict_int_sql
+from pedalcast.storage import decoded_uri, first_record
 
 # Reading options. An unquoted empty field is NULL and a quoted "" is the empty
 # string: the parser reports the first as its null value and the second as
@@ -44,41 +46,15 @@ CSV_OPTIONS = {
 
 
 def file_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Map each distinct header (tuple of names) to the files that carry it.
-
-    The per-file read is defined inline so that it travels with the task and
-    executors need nothing installed beyond pyarrow.
-    """
-
-    def first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import csv as csv_module
-        import io as io_module
-
-        import pyarrow.fs as pafs
-
-        for pdf in batches:
-            headers = []
-            for file_path in pdf["path"]:
-                fs, inner = pafs.FileSystem.from_uri(file_path)
-                with fs.open_input_stream(inner) as stream:
-                    head = stream.read(1 << 16).decode("utf-8", errors="replace")
-                first = next(csv_module.reader(io_module.StringIO(head)), [])
-                headers.append([h.lstrip("\ufeff") for h in first])
-            yield pd.DataFrame({"path": pdf["path"], "header": headers})
-
-    files = [f for f in spark.read.format("text").load(path).inputFiles()]
-    if not files:
-        return {}
-    listing = spark.createDataFrame([(f,) for f in files], "path string")
-    parts = max(1, min(len(files), spark.sparkContext.defaultParallelism))
-    headers = (
-        listing.repartition(parts)
-        .mapInPandas(first_lines, "path string, header array<string>")
-        .groupBy("header")
-        .agg(F.collect_list("path").alias("paths"))
-        .collect()
-    )
-    return {tuple(r["header"]): list(r["paths"]) for r in headers}
+    """Map each distinct header (tuple of names) to the files that carry it."""
+    files = [decoded_uri(f) for f in spark.read.format("text").load(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        records = list(pool.map(first_record, files))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, record in zip(files, records, strict=True):
+        names = next(csv.reader([record.lstrip("\ufeff")]), [])
+        groups.setdefault(tuple(names), []).append(file)
+    return groups
 
 
 def _cast_sql(name: str, dtype: T.DataType) -> str:
@@ -98,6 +74,7 @@ def read_csv_by_header(
     schema: T.StructType,
     row_key: str | None = None,
     multi_line: bool = True,
+    optional: Collection[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """``(typed, bad_fields)`` for the CSV files under ``path``.
 
@@ -105,6 +82,9 @@ def read_csv_by_header(
     ``bad_fields`` has ``file``, ``column``, ``value`` and the row's ``row_key``
     value (when given), one row per field that does not convert.
 
+    Columns named in ``optional`` may be missing from all files; the result
+    then lacks them, and ``row_key`` is left out if it is one of them.
+
     ``multi_line`` allows quoted fields to hold line breaks, which makes each
     file one task; for large files known to have none, pass False so files
     are split across tasks.
@@ -112,6 +92,8 @@ def read_csv_by_header(
     groups = file_headers(spark, path)
     if not groups:
         raise ValueError(f"no CSV files under {path}")
+    carried = {name.lower() for header in groups for name in header}
+    schema = T.StructType([f for f in schema.fields if f.name not in optional or f.name.lower() in carried])
     wanted = {f.name.lower(): f for f in schema.fields}
     texts = []
     for header, files in groups.items():
@@ -119,12 +101,12 @@ def read_csv_by_header(
         options = {**CSV_OPTIONS, "multiLine": "true" if multi_line else "false"}
         raw = spark.read.options(**options).schema(positional).csv(files)
         by_name = {h.lower(): f"__c{i}" for i, h in enumerate(header)}
-        missing = [n for n in wanted if n not in by_name]
+        missing = [n for n in wanted if n not in by_name and wanted[n].name not in optional]
         if missing:
             raise ValueError(f"CSV files {files[:3]} lack columns {missing}")
         texts.append(
             raw.select(
-                *[F.col(by_name[n]).alias(wanted[n].name) for n in wanted],
+                *[(F.col(by_name[n]) if n in by_name else F.lit(None).cast("string")).alias(wanted[n].name) for n in wanted],
                 F.col("_metadata.file_path").alias("__file"),
             )
         )
@@ -146,7 +128,7 @@ def read_csv_by_header(
             if not isinstance(f.dataType, T.StringType)
         ]
     )
-    key = [F.col(row_key)] if row_key else []
+    key = [F.col(row_key)] if row_key in typed.columns else []
     bad = (
         flagged.select("__file", *key, F.explode(failures).alias("bad"))
         .filter(F.col("bad").isNotNull())

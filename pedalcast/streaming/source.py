@@ -16,17 +16,24 @@ file source parallelises over.
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.storage import local_name
+
 LINE_COLUMNS = ("file_name", "line_no", "landed_at", "value")
 
 
-def _relative_name(path: Column, landing_dir: str) -> Column:
-    marker = urlparse(landing_dir).path.rstrip("/") + "/"
-    return F.substring_index(path, marker, -1) if marker != "/" else path
+#: Longer than any file has existed, so that no file is too old to be read.
+ANY_AGE = "36500d"
+
+
+def _relative_name(uri: Column, landing_dir: str) -> Column:
+    """The file's exact name below the landing folder, from its percent-encoded URI."""
+    plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(plain, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    root = local_name(landing_dir).rstrip("/") + "/"
+    return F.when(F.startswith(path, F.lit(root)), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
 
 
 def split_lines(text: Column) -> Column:
@@ -63,24 +70,23 @@ def landed_lines(
     spark: SparkSession,
     landing_dir: str,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """Streaming DataFrame of ``file_name, line_no, landed_at, value``.
 
     ``max_files_per_trigger`` bounds a micro-batch (oldest files first).
-    ``max_file_age`` (such as ``"30d"``) widens Spark's window of file ages
-    still accepted after the first batch (7 days behind the newest file by
-    default), for folders that receive old files late.
+    Files of any age are read, however late they land. ``max_file_age`` (such
+    as ``"30d"``) skips files that much older than the newest one, which keeps
+    the list of known files short in folders that never receive old files.
     """
     reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", max_file_age)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     return lines_of_files(reader.load(landing_dir), landing_dir)
 
 

@@ -2,14 +2,24 @@
 
 import glob
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from pedalcast.operators.features import feature_preparation_stage
-from pedalcast.registry import MARK, complete_versions, latest_version, publish_model, version_path
+from pedalcast.registry import (
+    complete_versions,
+    latest_version,
+    load_latest,
+    publish_model,
+    save_model,
+    saved_signature,
+    version_folder,
+)
 from pedalcast.sinks.csv import WRITE_OPTIONS, write_csv
-from pedalcast.sinks.jdbc import read_jdbc, upsert_jdbc, write_jdbc
+from pedalcast.sinks.jdbc import key_statement, read_jdbc, upsert_jdbc, upsert_statement, write_jdbc
 from pedalcast.sources.csv import CSV_OPTIONS, read_csv_by_header
 from pedalcast.spec import DEMAND_REQUESTS_SCHEMA
 
@@ -95,11 +105,53 @@ def test_registry_counts_only_complete_versions(spark, scratch):
     model = PipelineModel([feature_preparation_stage()])
     assert latest_version(models) is None
     assert publish_model(model, models) == 1
-    os.makedirs(version_path(models, 2))
+    # an unfinished publication: its folder does not count, and its number is taken again
+    os.makedirs(f"{version_folder(models, 2)}/left")
     assert complete_versions(models) == [1]
-    assert publish_model(model, models) == 3
-    assert os.path.exists(f"{version_path(models, 3)}/{MARK}")
-    assert complete_versions(models) == [1, 3]
+    assert publish_model(model, models) == 2
+    assert complete_versions(models) == [1, 2]
+    assert load_latest(models)[0] == 2 and os.path.exists(f"{version_folder(models, 2)}/left")
+
+
+def test_publishers_at_the_same_time_get_versions_of_their_own(spark, scratch):
+    model = PipelineModel([feature_preparation_stage()])
+    with ThreadPoolExecutor(3) as pool:
+        versions = list(pool.map(lambda _: publish_model(model, f"{scratch}/models"), range(3)))
+    assert sorted(versions) == complete_versions(f"{scratch}/models") == [1, 2, 3]
+
+
+def test_saved_again_model_has_another_signature(spark, scratch):
+    model = PipelineModel([feature_preparation_stage()])
+    save_model(model, f"{scratch}/m")
+    first = saved_signature(f"{scratch}/m")
+    assert saved_signature(f"{scratch}/m") == first
+    save_model(model, f"{scratch}/m")
+    assert saved_signature(f"{scratch}/m") != first
+
+
+def test_csv_path_with_spaces_long_header_and_missing_ids(spark, scratch):
+    folder = f"{scratch}/with space"
+    os.makedirs(folder)
+    names = [f.name for f in DEMAND_REQUESTS_SCHEMA.fields if f.name not in ("req_id", "station_id")]
+    header = ["x" * 70_000, *names]
+    with open(f"{folder}/a b+c.csv", "w", encoding="utf-8") as out:
+        out.write(",".join(header) + "\n" + ",".join(["", "01-02-2021 03:00", *"1111", *"5555"]) + "\n")
+    typed, _ = read_csv_by_header(spark, folder, DEMAND_REQUESTS_SCHEMA, "req_id", optional=("req_id", "station_id"))
+    assert typed.columns == names and typed.first()["datetime"] == "01-02-2021 03:00"
+    with pytest.raises(ValueError, match="req_id"):
+        read_csv_by_header(spark, folder, DEMAND_REQUESTS_SCHEMA)
+
+
+def test_upsert_statements():
+    args = ("db.p", "db.s", ["k", "v"], ["k"])
+    assert upsert_statement("jdbc:mysql://h/db", *args, "`") == (
+        "INSERT INTO db.p (`k`, `v`) SELECT `k`, `v` FROM db.s ON DUPLICATE KEY UPDATE `v` = VALUES(`v`)"
+    )
+    assert upsert_statement("jdbc:derby:x", *args, '"') == (
+        'MERGE INTO db.p t USING db.s s ON t."k" = s."k" WHEN MATCHED THEN UPDATE SET "v" = s."v" '
+        'WHEN NOT MATCHED THEN INSERT ("k", "v") VALUES (s."k", s."v")'
+    )
+    assert key_statement("db.p", ["k"], "`") == "CREATE UNIQUE INDEX p_KEY ON db.p (`k`)"
 
 
 def test_jdbc_replace_in_one_transaction(spark, scratch):
