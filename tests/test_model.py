@@ -82,7 +82,7 @@ def _design(df, columns):
 
 def test_least_squares_matches_numpy(spark, folder):
     exp = modeling.holdout_experiment(spark, folder)
-    train_rows, test_rows = modeling._linear_inputs(exp)
+    train_rows, test_rows = modeling._linear_inputs(exp.records)
     x, y = _design(train_rows, FEATURE_ORDER)
     design = np.column_stack([np.ones(len(x)), x])
     beta, *_ = np.linalg.lstsq(design, y, rcond=None)
