@@ -4,11 +4,14 @@
    minima. Bands of minima give candidate keys; the low ``BITS`` bits of every
    minimum are packed into 64-bit integers.
 2. Equal sets collapse to one node. Within a band key, every node meets only
-   the smallest node, so a group of n near copies costs n pairs, not n * n.
+   the pivot, the node with the most neighbours, so a group of n near copies
+   costs n pairs, not n * n.
 3. Bit counts over the packed signatures estimate the similarity, corrected
-   for low bits that agree by chance. Pairs far below the threshold go.
-4. The rest are compared on their full sets. Nodes that share a band key and
-   are still in different components then meet each other directly.
+   for low bits that agree by chance. Pairs far below the threshold go, the
+   rest are compared on their full sets.
+4. Nodes that share a pivot and are still in different components are compared
+   in blocks of bounded size. A block gives only the links that join
+   components, never its pairs.
 
 At a similarity of 0.75 a pair shares no band with probability 2e-6.
 """
@@ -31,6 +34,8 @@ THRESHOLD = 75
 BANDS, ROWS, BITS = 48, 5, 4
 #: Estimates have a standard deviation of about 0.03 at the threshold; this is five of them.
 SLACK = 0.15
+#: Shingles in one block of nodes that are compared within a task.
+BLOCK = 1 << 16
 
 _RNG = np.random.default_rng(20240229)
 _FACTORS = (_RNG.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)
@@ -115,31 +120,94 @@ def estimated_similarity(a: str, b: str) -> Column:
     return (1 - differing / F.lit(BANDS * ROWS) - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _similar(common: Column | np.ndarray, size_a: Column | np.ndarray, size_b: Column | np.ndarray) -> Column | np.ndarray:
+    return 100 * common >= THRESHOLD * (size_a + size_b - common)
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs(a, b)`` whose full shingle sets reach the threshold."""
-    side = nodes.select("node", "n", "bits", "id")
+    side = nodes.select("node", "n", "bits")
     near = staged(
-        pairs.join(side.toDF("a", "n_a", "bits_a", "id_a"), "a")
-        .join(side.toDF("b", "n_b", "bits_b", "id_b"), "b")
+        pairs.join(side.toDF("a", "n_a", "bits_a"), "a")
+        .join(side.toDF("b", "n_b", "bits_b"), "b")
         .where(100 * F.least("n_a", "n_b") >= THRESHOLD * F.greatest("n_a", "n_b"))
         .where(estimated_similarity("bits_a", "bits_b") >= THRESHOLD / 100 - SLACK)
-        .select("a", "b", "id_a", "id_b"),
+        .select("a", "b"),
         "near-pairs",
     )
-    wanted = near.select(F.col("a").alias("node"), F.col("id_a").alias("id")).union(near.select("b", "id_b")).distinct()
-    texts = docs.join(staged(wanted.select(F.col("id").alias("wanted")).distinct(), "near-ids"), F.expr("id <=> wanted"), "left_semi")
-    sets = texts.select("text").mapInPandas(_sets, "node binary, shingles array<long>")
-    sets = staged(sets.join(wanted.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "near-sets")
-    common = F.size(F.array_intersect("set_a", "set_b"))
     return (
-        near.select("a", "b")
+        near.join(sets.toDF("b", "set_b"), "b")
         .join(sets.toDF("a", "set_a"), "a")
-        .join(sets.toDF("b", "set_b"), "b")
-        .where(100 * common >= THRESHOLD * (F.size("set_a") + F.size("set_b") - common))
+        .where(_similar(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b")))
         .select("a", "b")
     )
 
 
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    known, place = np.unique(np.concatenate(left), return_inverse=True)
+    row = np.repeat(np.arange(len(left)), [len(x) for x in left])
+    other = np.concatenate(right)
+    other_row = np.repeat(np.arange(len(right)), [len(x) for x in right])
+    other_place = np.minimum(np.searchsorted(known, other), len(known) - 1)
+    shared = known[other_place] == other
+    other_row, other_place = other_row[shared], other_place[shared]
+    # only shingles that both sides hold get a column
+    used, other_place = np.unique(other_place, return_inverse=True)
+    column = np.full(len(known), -1)
+    column[used] = np.arange(len(used))
+    place = column[place]
+    common = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(used), columns):
+        a, b = np.zeros((len(left), columns), np.float32), np.zeros((len(right), columns), np.float32)
+        here, there = (place >= start) & (place < start + columns), (other_place >= start) & (other_place < start + columns)
+        a[row[here], place[here] - start] = 1
+        b[other_row[there], other_place[there] - start] = 1
+        common += (a @ b.T).astype(np.int64)
+    return common
+
+
+def _joining_links(block: pd.DataFrame) -> pd.DataFrame:
+    """Links between the two halves of a block, as few as join the same components."""
+    left, right = (block[block["part"] == block[side].iloc[0]] for side in ("low", "high"))
+    links: list[tuple[bytes, bytes]] = []
+    if len(left) and len(right):
+        sizes = [side["shingles"].map(len).to_numpy() for side in (left, right)]
+        linked = _similar(common_shingles(list(left["shingles"]), list(right["shingles"])), sizes[0][:, None], sizes[1][None, :])
+        roots = pd.factorize(pd.concat([left["root"], right["root"]]))[0]
+        root_a, root_b = roots[: len(left)], roots[len(left) :]
+        a, b = np.nonzero(linked & (root_a[:, None] != root_b[None, :]))
+        label = np.arange(len(block) + 1)
+        while len(a):
+            links.append((left["node"].iloc[a[0]], right["node"].iloc[b[0]]))
+            label[label == label[root_a[a[0]]]] = label[root_b[b[0]]]
+            open_ = label[root_a[a]] != label[root_b[b]]
+            a, b = a[open_], b[open_]
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def _links_in_blocks(stars: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between nodes of one pivot that are in different components so far.
+
+    A pivot's nodes are dealt into blocks of about ``BLOCK`` shingles, and every
+    two blocks meet in one task. The shuffled rows grow with the number of
+    nodes times the number of blocks.
+    """
+    placed = stars.toDF("pivot", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sized = placed.join(sets.select("node", F.size("shingles").alias("n")), "node")
+    split = (
+        sized.groupBy("pivot")
+        .agg(F.min("root").alias("first"), F.max("root").alias("last"), F.sum("n").alias("total"))
+        .where("first <> last")
+        .select("pivot", F.ceil(F.col("total") / BLOCK).alias("parts"))
+    )
+    dealt = placed.join(split, "pivot").withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
+    met = dealt.withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)"))).select(
+        "pivot", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "root"
+    )
+    return met.join(sets, "node").groupBy("pivot", "low", "high").applyInPandas(_joining_links, "a binary, b binary")
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: ``key, n_shingles, component_id, kept``.
 
@@ -160,21 +228,23 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     nodes = staged(filled.drop("id").dropDuplicates(["node"]).join(smallest, "node"), "nodes")
 
     banded = nodes.select(F.explode("bands").alias("band"), "node")
-    shared = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
+    shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = staged(banded.join(shared, "band"), "band-members")
-    stars = members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = staged(_confirmed(stars, nodes, docs), "links")
-    roots = connected_components(links)
-
-    unsettled = members.where("size > 2 and node <> pivot").join(roots, "node", "left").select(
-        "band", "node", F.coalesce("root", "node").alias("root")
+    neighbours = staged(members.groupBy("node").agg(F.sum("size").alias("near")), "neighbours")
+    pivots = members.join(neighbours, "node").groupBy("band").agg(F.max(F.struct("near", "node")).alias("pivot"))
+    stars = staged(
+        members.join(pivots, "band").where("node <> pivot.node").select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct(),
+        "stars",
     )
-    split = unsettled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    apart = staged(unsettled.join(split.select("band"), "band", "left_semi"), "apart")
-    if not apart.isEmpty():
-        rest = apart.toDF("band", "a", "root_a").join(apart.toDF("band", "b", "root_b"), "band").where("a < b and root_a <> root_b")
-        more = _confirmed(rest.select("a", "b").distinct(), nodes, docs)
-        roots = connected_components(links.union(more))
+
+    wanted = staged(nodes.join(neighbours, "node", "left_semi").select(F.col("id").alias("wanted")).distinct(), "near-ids")
+    texts = docs.join(wanted, F.expr("id <=> wanted"), "left_semi").select("text")
+    found = texts.mapInPandas(_sets, "node binary, shingles array<long>")
+    sets = staged(found.join(neighbours, "node", "left_semi").dropDuplicates(["node"]), "near-sets")
+
+    links = staged(_confirmed(stars, nodes, sets), "links")
+    more = staged(_links_in_blocks(stars, connected_components(links), sets), "more-links")
+    roots = connected_components(links.union(more))
 
     placed = sketches.select("id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     heads = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("head"))

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from pedalcast.llm.exact_duplicates import drop_copies, mark_copies
-from pedalcast.llm.near_duplicates import band_keys, drop_near_duplicates, minima, near_duplicates, shingles
+from pedalcast.llm.near_duplicates import band_keys, common_shingles, drop_near_duplicates, minima, near_duplicates, shingles
 
 SCHEMA = "doc_id long, text string, keep_id string, Shard string"
 
@@ -101,3 +101,25 @@ def test_bands_find_similar_sets(share):
         a, b = (shingles(" ".join(same + _words(rng, int(400 * (1 - share) / 2)))) for _ in range(2))
         missed += not set(band_keys(minima(a)).tolist()) & set(band_keys(minima(b)).tolist())
     assert missed == 0
+
+
+def test_loosely_similar_family_matches_brute_force(spark, monkeypatch):
+    """Copies of one text with few to many changes: some are linked only with each other, most with nothing."""
+    monkeypatch.setattr("pedalcast.llm.near_duplicates.BLOCK", 2000)
+    rng = random.Random(11)
+    base = _words(rng, 150)
+    rows = []
+    for i in range(150):
+        copy = list(base)
+        for _ in range(rng.randrange(0, 12)):
+            copy[rng.randrange(len(copy))] = f"new{rng.randrange(40)}"
+        rows.append((i, " ".join(copy)))
+    got = {tuple(r) for r in near_duplicates(_docs(spark, rows)).collect()}
+    assert got == _expected(rows)
+
+
+def test_common_shingles_match_set_intersections():
+    rng = random.Random(2)
+    left, right = ([shingles(" ".join(rng.choices("abc", k=rng.randrange(1, 90)))) for _ in range(9)] for _ in range(2))
+    want = [[len(set(a.tolist()) & set(b.tolist())) for b in right] for a in left]
+    assert common_shingles(left, right, columns=16).tolist() == want
