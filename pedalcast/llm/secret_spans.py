@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -83,6 +85,8 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
 
 def entropy_spans(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str]]:
     """Random-looking spans that no known form overlaps."""
+    starts = [start for start, _, _ in known]
+    furthest = list(accumulate((end for _, end, _ in known), max))
     for candidate in CANDIDATE.finditer(text):
         run = candidate.group()
         limit = next(limit for shape, limit in CLASSES if shape.fullmatch(run))
@@ -90,7 +94,8 @@ def entropy_spans(text: str, known: list[tuple[int, int, str]]) -> Iterator[tupl
             continue
         for start, end in random_windows(run, limit):
             start, end = start + candidate.start(), end + candidate.start()
-            if not any(a < end and start < b for a, b, _ in known):
+            before = bisect_left(starts, end)
+            if not before or furthest[before - 1] <= start:
                 yield start, end, ENTROPY
 
 
