@@ -53,7 +53,7 @@ def write_pages(pages: DataFrame, path: str, key: str = "page_id", url: str = "u
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", urn(F.col("key"))),
         F.coalesce(line("WARC-Target-URI", F.col("url")), F.lit("")),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         line("X-Payload-Length", F.octet_length("payload")),
         F.when(revisit, line("WARC-Refers-To", urn(F.col("original")))).otherwise(""),
