@@ -40,8 +40,9 @@ def training_sample(labelled: DataFrame, text: str, lang: str, key: str, pieces:
     )
     counts = usable.groupBy("lang").count()
     share = F.least(F.lit(1.0), F.lit(4.0 * pieces) / F.col("count"))
-    thinned = usable.join(counts, "lang").where(F.pmod("draw", F.lit(1_000_003)) <= share * 1_000_003)
-    ranked = thinned.selectExpr("lang", "piece", "row_number() over (partition by lang order by draw, piece) as place")
+    # one row for each language, like the sample itself; texts are thinned where they are read
+    thinned = usable.join(F.broadcast(counts), "lang").where(F.pmod("draw", F.lit(1_000_003)) <= share * 1_000_003)
+    ranked = thinned.distinct().selectExpr("lang", "piece", "row_number() over (partition by lang order by draw, piece) as place")
     sample: dict[str, list[str]] = {}
     for row in ranked.where(F.col("place") <= pieces).orderBy("lang", "place").collect():
         sample.setdefault(row["lang"], []).append(row["piece"])
