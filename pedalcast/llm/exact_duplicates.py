@@ -82,7 +82,9 @@ def mark_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", max_wo
 
 def drop_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row of each text, with the columns of ``docs``: the one with the largest key."""
-    marked = mark_copies(docs, text, key).where("kept")
+    # columns that the marks would replace keep their values under another name
+    aside = {c: free_name(docs, c) for c in docs.columns if c.lower() in RESULT and c not in (text, key)}
+    marked = mark_copies(docs.withColumnsRenamed(aside), text, key).where("kept")
     single = marked.where("keep_copies = 1")
     tied = marked.where("keep_copies > 1").dropDuplicates(["text_sha256"])
-    return single.unionByName(tied).select(*docs.columns)
+    return single.unionByName(tied).select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])

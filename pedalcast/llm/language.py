@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.llm.staging import bound_batches
+from pedalcast.llm.staging import bound_batches, free_name, without
 
 UNKNOWN = "und"
 SEGMENT = 256
@@ -211,7 +211,8 @@ def identify_language(docs: DataFrame, text: str = "text", lang: str = "lang", k
     """``docs`` with ``lang_pred`` and ``score``, learned from the labelled rows of ``docs`` outside the held-out quarter."""
     bound_batches(docs.sparkSession)
     sample = training_sample(docs.where(for_training(key)), text, lang, key)
-    found = predicted_language(F.col(text), sample)
-    return docs.withColumn("found", found).select(
-        *[docs[c] for c in docs.columns if c.lower() not in ("lang_pred", "score")], F.col("found.lang").alias("lang_pred"), "found.score"
+    found = free_name(docs, "found")
+    others = without(docs, "lang_pred", "score").columns
+    return docs.withColumn(found, predicted_language(F.col(text), sample)).select(
+        *others, F.col(found)["lang"].alias("lang_pred"), F.col(found)["score"].alias("score")
     )

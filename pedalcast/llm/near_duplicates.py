@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.llm.components import connected_components
-from pedalcast.llm.staging import bound_batches, staged
+from pedalcast.llm.staging import bound_batches, free_name, staged
 
 WORDS = 5
 THRESHOLD = 75
@@ -259,5 +259,6 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One document of each group of near duplicates, with the columns of ``docs``."""
-    kept = near_duplicates(docs, text, key).where("kept").select(F.col(key).alias("kept_id")).distinct()
-    return docs.join(staged(kept, "kept"), docs[key].eqNullSafe(F.col("kept_id")), "left_semi")
+    kept_id = free_name(docs, "kept_id")
+    kept = near_duplicates(docs, text, key).where("kept").select(F.col(key).alias(kept_id)).distinct()
+    return docs.join(staged(kept, "kept"), F.col(key).eqNullSafe(F.col(kept_id)), "left_semi")
