@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.llm.staging import bound_batches
+from pedalcast.llm.staging import bound_batches, free_name, staged
 
 #: 1: the token counts; 0: it is ignored. Each mask has eight tokens that count.
 MASKS = ("11111111", "110110110011", "101101011101", "111010010111")
@@ -167,5 +167,7 @@ def benchmark_overlaps(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    found = benchmark_overlaps(docs, benchmark, text, key).select(F.col(key).alias("found")).distinct()
-    return docs.join(found, docs[key].eqNullSafe(F.col("found")), "left_anti")
+    found = free_name(docs, "found")
+    # written first, so that Spark knows its size and moves the documents only if it is large
+    overlapping = staged(benchmark_overlaps(docs, benchmark, text, key).select(F.col(key).alias(found)).distinct(), "contaminated")
+    return docs.join(overlapping, F.col(key).eqNullSafe(F.col(found)), "left_anti")

@@ -99,6 +99,18 @@ def test_components_of_chains_and_stars(spark):
     assert got == {f"{k:03}": "000" for k in range(41)} | {f"z{k}": "z0" for k in range(9)}
 
 
+def test_stages_leave_other_columns_alone(spark, data_root):
+    texts = ["The weather was fine and we went to the sea", "The weather was fine and we went to the sea", "An old house near the river"]
+    names = ["found", "kept_id", "kept", "group_size", "score2"]
+    docs = spark.createDataFrame(
+        [(k, t, "en", *[f"{n}{k}" for n in names]) for k, t in enumerate(texts)],
+        "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names),
+    )
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        for row in stage(spark, docs, f"{data_root}/sf0.001").collect():
+            assert [row[n] for n in names] == [f"{n}{row.doc_id}" for n in names], name
+
+
 def test_pipeline_keeps_one_of_each_clean_document(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
