@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
 from typing import NamedTuple
 
 import pandas as pd
@@ -33,16 +33,21 @@ _BLOCKS = _CONTAINERS | frozenset(
     "address hr center fieldset details summary header footer nav aside form title menu dialog".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never belong to an article.
-_OUTSIDE = frozenset(
-    "nav header footer aside form title noscript template button select textarea iframe object svg menu dialog".split()
-)
-#: Words in a class, id or role that say the same.
-_OUTSIDE_WORDS = frozenset(
+#: Elements whose text is not part of the page that a reader sees, or only labels a control.
+_HIDDEN = frozenset("title noscript template button select textarea iframe object svg".split())
+#: Elements that stand beside an article, unless they surround it.
+_ASIDE = frozenset("nav header footer aside form menu dialog".split())
+#: Whole classes, ids and roles that say the same.
+_ASIDE_NAMES = frozenset(
     "ad ads adsense advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs header footer masthead comment comments reply replies disqus cookie cookies consent notice popup modal "
-    "overlay newsletter subscribe subscription signup login share sharing social related recommended widget toolbar search pagination pager".split()
+    "overlay newsletter subscribe subscription signup login share sharing social related recommended widget toolbar search pagination pager "
+    "ad-box ad-banner ad-container ad-slot ad-wrapper site-header site-footer page-footer site-navigation nav-menu main-menu side-bar "
+    "sidebar-left sidebar-right left-sidebar right-sidebar widget-area comments-area comment-list comment-form cookie-banner cookie-notice "
+    "cookie-consent share-buttons social-share social-links related-posts related-articles search-form newsletter-signup".split()
 )
+#: Names of these elements tell what an article is about, or how a table is laid out.
+_NAMED_BY_CONTENT = frozenset("html body main article h1 h2 h3 h4 h5 h6 table thead tbody tfoot tr td th caption pre code".split())
 #: A start tag ends an open element of these kinds, up to the given parents.
 _ENDS = {
     "li": (frozenset(["li"]), frozenset(["ul", "ol"])),
@@ -58,42 +63,78 @@ _MOST = 0.8
 
 
 class Block(NamedTuple):
-    """One block of text, the path of the containers around it, and whether it is a main heading."""
+    """One block of text, the path of the containers around it, its rank as a heading (h1: 2, h2: 1) and its characters in links."""
 
     path: str
     text: str
-    heading: bool
+    heading: int
+    linked: int
 
 
 class _Open(NamedTuple):
     tag: str
     path: str
-    outside: bool
+    hidden: bool
+    link: bool
+    code: bool
+    asides: frozenset[int]
+
+
+class _Part(NamedTuple):
+    text: str
+    link: bool
+    asides: frozenset[int]
 
 
 def _labels(attributes: str) -> tuple[str, bool]:
-    """The generalised first class, and whether a name marks the element as outside the article."""
-    first, outside = "", False
+    """The generalised first class, and whether a name says that the element stands beside the article."""
+    first, aside = "", False
     for name, *values in _NAMED.findall(attributes):
         for word in "".join(values).lower().split():
-            parts = re.split(r"[^a-z]+", word)
-            outside |= parts[0] not in ("has", "no", "with", "without") and not _OUTSIDE_WORDS.isdisjoint(parts)
+            aside |= word in _ASIDE_NAMES
             if not first and name.lower() == "class":
                 first = "." + re.sub(r"\d+", "", word)
-    return first, outside
+    return first, aside
 
 
-def text_blocks(page: str) -> Iterator[Block]:
-    """The blocks of a page in order, without elements that never belong to an article."""
-    stack = [_Open("", "", False)]
-    parts: list[str] = []
-    heading, at = False, 0
+def _around_article(blocks: list[tuple[str, int, list[_Part]]], articles: list[tuple[str, frozenset[int]]]) -> frozenset[int]:
+    """The asides that surround the article, and so are none.
 
-    def flush() -> Iterator[Block]:
-        text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
-        parts.clear()
-        if text:
-            yield Block(stack[-1].path, text, heading)
+    These are the ones around main, or else around the article element that
+    has the fewest. Without such elements, they are the ones with most of the
+    text that is not in links.
+    """
+    if articles:
+        best = "main" if any(tag == "main" for tag, _ in articles) else "article"
+        return min((asides for tag, asides in articles if tag == best), key=len)
+    sizes: Counter[int] = Counter()
+    total = 0
+    for _, _, parts in blocks:
+        for part in parts:
+            if not part.link:
+                size = len(part.text.strip())
+                total += size
+                for aside in part.asides:
+                    sizes[aside] += size
+    return frozenset(aside for aside, size in sizes.items() if 2 * size > total)
+
+
+def text_blocks(page: str) -> list[Block]:
+    """The blocks of a page in order, without elements that stand beside the article."""
+    stack = [_Open("", "", False, False, False, frozenset())]
+    blocks: list[tuple[str, int, list[_Part]]] = []
+    articles: list[tuple[str, frozenset[int]]] = []
+    parts: list[_Part] = []
+    heading, at, n_asides = 0, 0, 0
+
+    def add(text: str) -> None:
+        if not stack[-1].hidden:
+            parts.append(_Part(text, stack[-1].link, stack[-1].asides))
+
+    def flush() -> None:
+        if parts:
+            blocks.append((stack[-1].path, heading, parts.copy()))
+            parts.clear()
 
     def close(kinds: frozenset[str], within: frozenset[str]) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -104,18 +145,18 @@ def text_blocks(page: str) -> Iterator[Block]:
                 return
 
     for markup in _MARKUP.finditer(page):
-        if markup.start() > at and not stack[-1].outside:
-            parts.append(page[at : markup.start()])
+        if markup.start() > at:
+            add(page[at : markup.start()])
         at = markup.end()
         if not markup[3]:
             continue
         tag = markup[3].lower()
         block = tag in _BLOCKS
         if block:
-            yield from flush()
-            heading = False
+            flush()
+            heading = 0
         elif tag == "br":
-            parts.append(" ")
+            add(" ")
         if markup[2]:
             close(frozenset([tag]), frozenset() if block else _BLOCKS)
             continue
@@ -125,14 +166,31 @@ def text_blocks(page: str) -> Iterator[Block]:
                 close(*_ENDS[tag])
         if tag in _VOID:
             continue
-        heading = tag in ("h1", "h2") or heading and not block
+        heading = {"h1": 2, "h2": 1}.get(tag, 0 if block else heading)
         above = stack[-1]
-        label, outside = _labels(markup[4]) if markup[4] else ("", False)
+        label, named = _labels(markup[4]) if markup[4] else ("", False)
         path = f"{above.path}/{tag}{label}" if tag in _CONTAINERS else above.path
-        stack.append(_Open(tag, path, above.outside or tag in _OUTSIDE or outside and tag not in ("html", "body", "main")))
-    if at < len(page) and not stack[-1].outside:
-        parts.append(page[at:])
-    yield from flush()
+        asides = above.asides
+        if tag in ("main", "article"):
+            articles.append((tag, asides))
+        elif tag in _ASIDE or named and tag not in _NAMED_BY_CONTENT and not above.code:
+            asides |= {n_asides}
+            n_asides += 1
+        stack.append(
+            _Open(tag, path, above.hidden or tag in _HIDDEN, above.link or tag == "a", above.code or tag in ("pre", "code"), asides)
+        )
+    if at < len(page):
+        add(page[at:])
+    flush()
+
+    around = _around_article(blocks, articles) if n_asides else frozenset()
+    found = []
+    for path, rank, every in blocks:
+        kept = [part for part in every if part.asides <= around]
+        text = " ".join(html.unescape("".join(part.text for part in kept)).split())
+        if text:
+            found.append(Block(path, text, rank, sum(len(part.text.strip()) for part in kept if part.link)))
+    return found
 
 
 def best_container(blocks: list[Block]) -> tuple[str, int]:
@@ -165,7 +223,7 @@ def _within(path: str, container: str) -> bool:
 
 def article_text(page: str, container: str | None) -> str:
     """The blocks inside the container, one a line; by the page's own best container if it lacks the given one."""
-    blocks = list(text_blocks(page))
+    blocks = text_blocks(page)
     chosen = [b.text for b in blocks if container is not None and _within(b.path, container)]
     if not chosen:
         own, _ = best_container(blocks)
@@ -179,7 +237,7 @@ def host_of(url: Column) -> Column:
 
 
 def _votes(pages: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([best_container(list(text_blocks(p or ""))) for p in pages], columns=["path", "chars"])
+    return pd.DataFrame([best_container(text_blocks(p or "")) for p in pages], columns=["path", "chars"])
 
 
 def _articles(pages: pd.Series, containers: pd.Series) -> pd.Series:

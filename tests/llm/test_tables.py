@@ -66,6 +66,21 @@ def test_article_without_what_surrounds_it(spark):
     assert main_text.extract_main_text(docs.limit(0)).count() == 0
 
 
+def test_names_do_not_remove_the_article():
+    text = "<p>The first sentence of the text.</p><p>And the second one.</p>"
+    wanted = "The first sentence of the text.\nAnd the second one."
+    for body in (
+        f"<div class='content-sidebar-wrap'><main>{text}</main><div class=sidebar>Links.</div></div>",
+        f"<div class=sidebar><main>{text}</main></div>",
+        f"<article class='post category-advertising'>{text}</article><div class=comments><article>I like it.</article></div>",
+        f"<article class=advertising>{text}</article>",
+        f"<form id=search><div>{text}</div><div class=ad>Buy.</div></form>",
+    ):
+        assert main_text.article_text(_page(body), None) == wanted, body
+    parts = "<h2 id='social'>Social</h2><table><tr class='header'><td>Year</table><pre><i class=comment># note</i></pre>"
+    assert main_text.article_text(_page(f"<article>{parts}</article>"), None) == "Social\nYear\n# note"
+
+
 def test_archive_round_trip_with_records_inside_payloads(spark, scratch):
     inner = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     large = "é" * 600
