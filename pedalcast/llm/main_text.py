@@ -58,8 +58,12 @@ _ENDS = {
     "th": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
 }
 _OPEN_P = (frozenset(["p"]), _BLOCKS - {"p"})
-#: A container is the article if it has this share of the text around it.
+#: An article element is the article if it has this share of the text around it.
 _MOST = 0.8
+#: Characters outside links up to which text without a full sentence is a label, a date or a byline.
+_FEW = 40
+_ARTICLE = re.compile(r"(?:^|/)article(?![a-z])")
+_SENTENCE = re.compile(r"""[.!?…。！？।؟]["'”’»)\]]*$""")
 
 
 class Block(NamedTuple):
@@ -193,11 +197,19 @@ def text_blocks(page: str) -> list[Block]:
     return found
 
 
+def _running_text(blocks: list[Block]) -> bool:
+    """Whether blocks hold more than links and a few words."""
+    told = [b for b in blocks if 2 * b.linked < len(b.text)]
+    return sum(len(b.text) - b.linked for b in told) > _FEW or any(_SENTENCE.search(b.text) for b in told)
+
+
 def best_container(blocks: list[Block]) -> tuple[str, int]:
     """The path of the container that holds the article, and its characters.
 
-    Goes down from the whole page as long as one container inside has most of
-    the text and leaves no main heading out. An article element is not entered.
+    Goes down from the whole page as long as what stays outside the largest
+    container is not running text and has no higher heading. Beside an article
+    element with most of the text, other text may stay outside. An article
+    element is not entered.
     """
     path, inside = "", blocks
     while True:
@@ -209,10 +221,13 @@ def best_container(blocks: list[Block]) -> tuple[str, int]:
                 sizes[child] = sizes.get(child, 0) + len(block.text)
         total = sum(len(b.text) for b in inside)
         child = max(sizes, key=lambda p: (sizes[p], p), default=None)
-        if child is None or path.rpartition("/")[2].startswith("article") or sizes[child] < _MOST * total:
+        if child is None or _ARTICLE.match(path.rpartition("/")[2]):
             return path, total
         kept = [b for b in inside if _within(b.path, child)]
-        if any(b.heading for b in inside) and not any(b.heading for b in kept):
+        marked = sum(len(b.text) for b in kept if _ARTICLE.search(b.path, len(path)))
+        if marked < _MOST * total and _running_text([b for b in inside if not _within(b.path, child)]):
+            return path, total
+        if max(b.heading for b in inside) > max(b.heading for b in kept):
             return path, total
         path, inside = child, kept
 

@@ -81,6 +81,19 @@ def test_names_do_not_remove_the_article():
     assert main_text.article_text(_page(f"<article>{parts}</article>"), None) == "Social\nYear\n# note"
 
 
+def test_introduction_outside_the_body_stays():
+    body = "<div class=body>" + "<p>A sentence of the article.</p>" * 20 + "</div>"
+    article = "\n".join(["A sentence of the article."] * 20)
+    links = "<div class=more><a href=/a>Another long title of a page</a> <a href=/b>One more title of a page</a></div>"
+    for before, wanted in (
+        ("<p>A short introduction.</p>", f"A short introduction.\n{article}"),
+        ("<h1>Title</h1>", f"Title\n{article}"),
+        (links, article),
+    ):
+        page = _page(f"<header><h1>Site</h1></header><div class=post>{before}{body}</div>")
+        assert main_text.article_text(page, None) == wanted
+
+
 def test_archive_round_trip_with_records_inside_payloads(spark, scratch):
     inner = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     large = "é" * 600
