@@ -4,7 +4,9 @@ A candidate is a long run of characters that keys are made of. A window slides
 along it while character counts are updated at both ends, which keeps its
 Shannon entropy current at a constant cost for each step. Where the entropy
 passes the limit of the run's character class, the window is a likely secret.
-Strings that are random by design but public are let go.
+The parts between separators are judged as well, each by its own class, since a
+key often stands behind a name or a path. Strings that are random by design but
+public are let go.
 """
 
 from __future__ import annotations
@@ -34,19 +36,32 @@ FORMS = {
 }
 ENTROPY = "entropy"
 WINDOW = 24
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
+#: Shorter strings differ too little from words.
+SHORTEST = 16
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+PART = re.compile(r"[A-Za-z0-9+]{16,}")
+HEX = 3.0
 #: Character classes, narrowest first, each with the entropy in bits a character that a random window of 24 passes.
 CLASSES = (
     (re.compile(r"[0-9]+"), 9.0),  # long numbers are identifiers, not keys
-    (re.compile(r"[0-9a-fA-F]+"), 3.0),
-    (re.compile(r"[A-Za-z]+"), 9.0),  # words
+    (re.compile(r"[0-9a-fA-F]+"), HEX),
+    (re.compile(r"[a-z]+|[A-Z]+|[A-Z][a-z]+"), 9.0),  # words
+    (re.compile(r"[A-Za-z]+"), 3.8),
     (re.compile(r"[A-Za-z0-9]+"), 3.8),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 4.0),
 )
-#: Public strings that look random: UUIDs, content digests in lock files and URLs of commits, sample keys of manuals.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|sha(1|256|384|512)-.*|.*(EXAMPLE|example|placeholder|xxxx|XXXX).*"
+#: Names in code are made of words; in random strings, what looks like a word is shorter than this on average.
+WORD = 4
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+#: Public strings that look random: UUIDs, content digests in lock files, and path parts that announce a sample.
+PUBLIC = re.compile(
+    r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    r"|sha1-(?:[0-9a-f]{40}|[A-Za-z0-9+/]{27}=?)|sha256-(?:[0-9a-f]{64}|[A-Za-z0-9+/]{43}=?)"
+    r"|sha384-(?:[0-9a-f]{96}|[A-Za-z0-9+/]{64})|sha512-(?:[0-9a-f]{128}|[A-Za-z0-9+/]{86}(?:==)?)"
+    r"|[a-z]*(?:example|placeholder|xxxx)[a-z]*|EXAMPLE|PLACEHOLDER|X{4,})(?![0-9A-Za-z])"
 )
+#: Sample keys of manuals say so themselves.
+SAMPLE = re.compile(r"EXAMPLE|example|placeholder|xxxx|XXXX")
 
 
 def random_windows(text: str, limit: float, window: int = WINDOW) -> list[tuple[int, int]]:
@@ -83,16 +98,43 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
+def _random_parts(run: str) -> list[tuple[int, int]]:
+    """Spans of a run without separators, or of a whole run, that look random for its class."""
+    limit = next(limit for shape, limit in CLASSES if shape.fullmatch(run))
+    if limit > math.log2(WINDOW):
+        return []
+    window = min(WINDOW, len(run))
+    spans = random_windows(run, limit * math.log2(window) / math.log2(WINDOW), window)
+    if limit > HEX and (run.isalpha() or window < WINDOW):
+        spans = [(a, b) for a, b in spans if b - a < WORD * len(_WORDS.findall(run, a, b))]
+    return [(a, b) for a, b in spans if not SAMPLE.search(run, a, b)]
+
+
+def _random_spans(run: str) -> list[tuple[int, int]]:
+    """Merged random-looking spans of a run, judged as a whole and by the parts between its separators."""
+    found, start = [], 0
+    for end, after in [*(m.span() for m in PUBLIC.finditer(run)), (len(run), 0)]:
+        rest = run[start:end]
+        parts = [m.span() for m in PART.finditer(rest)]
+        if len(rest) >= WINDOW and (0, len(rest)) not in parts:
+            parts.append((0, len(rest)))
+        found += [(start + a + x, start + a + y) for a, b in parts for x, y in _random_parts(rest[a:b])]
+        start = after
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(found):
+        if merged and a <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(b, merged[-1][1]))
+        else:
+            merged.append((a, b))
+    return merged
+
+
 def entropy_spans(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str]]:
     """Random-looking spans that no known form overlaps."""
     starts = [start for start, _, _ in known]
     furthest = list(accumulate((end for _, end, _ in known), max))
     for candidate in CANDIDATE.finditer(text):
-        run = candidate.group()
-        limit = next(limit for shape, limit in CLASSES if shape.fullmatch(run))
-        if limit > math.log2(WINDOW) or ALLOWED.fullmatch(run):
-            continue
-        for start, end in random_windows(run, limit):
+        for start, end in _random_spans(candidate.group()):
             start, end = start + candidate.start(), end + candidate.start()
             before = bisect_left(starts, end)
             if not before or furthest[before - 1] <= start:
