@@ -2,8 +2,9 @@
 
 A seed is a fixed mask over ``SPAN`` consecutive tokens that ignores some of
 them, so a changed word under a gap of one mask still lets that mask's hash
-agree. Benchmark items are hashed at every position, for every mask. The
-training side hashes its positions the same way and first looks them up in a
+agree. The masks together leave no pattern of changes unseen that an overlap may
+have. Benchmark items are hashed at every position, for every mask of their
+length. The training side hashes its positions the same way and first looks them up in a
 bit table of fixed size; only positions that may match leave the task, each
 with the tokens around it. They are joined with the benchmark on the hash, and
 an overlap counts when enough tokens agree in one aligned window.
@@ -11,7 +12,8 @@ an overlap counts when enough tokens agree in one aligned window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,8 +23,12 @@ from pyspark.sql import functions as F
 
 from pedalcast.llm.staging import bound_batches, free_name, staged
 
-#: 1: the token counts; 0: it is ignored. Each mask has eight tokens that count.
-MASKS = ("11111111", "110110110011", "101101011101", "111010010111")
+#: 1: the token counts; 0: it is ignored. In a window of 16 tokens, three may differ.
+MASKS = ("11111111", "110110110011", "101101011101", "111010010111", "1110111", "111111")
+#: Items of 8 to 15 tokens need shorter masks as well.
+SHORT_MASKS = ("11101", "1111")
+#: Items of fewer tokens count as exact copies only.
+EXACT_BELOW = 8
 SPAN = max(map(len, MASKS))
 #: An overlap is a window of this many tokens (or the whole item, if shorter) ...
 WINDOW = 16
@@ -37,28 +43,43 @@ _GAP = np.zeros(2 * WINDOW + SPAN, np.uint64)
 
 _TO_SPACE = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Scripts without blanks between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+_ALONE = re.compile(
+    "([\u0e00-\u0eff\u0f40-\u0fbc\u1000-\u109f\u1780-\u17d3\u3005-\u3007\u3041-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+    "\uff66-\uff9f\U00020000-\U0003ffff])"
+)
+#: Punctuation of these scripts.
+_MARKS = re.compile("[\u0f0b-\u0f14\u104a-\u104f\u17d4-\u17da\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
 
 
 def tokens(text: str | None) -> np.ndarray:
-    """64-bit hashes of the lower-case words; ASCII punctuation separates words."""
-    words = (text or "").lower().encode("utf-8", "surrogatepass").translate(_TO_SPACE).split()
+    """64-bit hashes of the lower-case words; ASCII punctuation separates words.
+
+    In scripts without blanks, every character is a token.
+    """
+    text = (text or "").lower()
+    if not text.isascii() and _ALONE.search(text):
+        text = _ALONE.sub(r" \1 ", _MARKS.sub(" ", text))
+    words = text.encode("utf-8", "surrogatepass").translate(_TO_SPACE).split()
     return np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
 
 
-def seeds(hashed: np.ndarray) -> Iterator[np.ndarray]:
-    """For each mask, the hash at every position where it fits.
+def masks_for(size: int) -> tuple[str, ...]:
+    """The masks that find an item of this many tokens."""
+    if size < EXACT_BELOW:
+        return ("1" * size,) if size else ()
+    return MASKS if size >= WINDOW else MASKS + SHORT_MASKS
 
-    An item shorter than a mask has no hash for it; items of fewer than eight
-    tokens have none at all.
-    """
-    for number, mask in enumerate(MASKS, start=1):
-        n = max(0, len(hashed) - len(mask) + 1)
-        mixed = np.full(n, number, np.uint64) * _MIX
-        for k, counts in enumerate(mask):
-            if counts == "1":
-                mixed = (mixed ^ hashed[k : k + n]) * _MIX
-                mixed ^= mixed >> np.uint64(32)
-        yield mixed
+
+def seed(hashed: np.ndarray, mask: str) -> np.ndarray:
+    """The mask's hash at every position where it fits."""
+    n = max(0, len(hashed) - len(mask) + 1)
+    mixed = np.full(n, int(mask, 2), np.uint64) * _MIX
+    for k, counts in enumerate(mask):
+        if counts == "1":
+            mixed = (mixed ^ hashed[k : k + n]) * _MIX
+            mixed ^= mixed >> np.uint64(32)
+    return mixed
 
 
 def _in_table(mixed: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -84,8 +105,8 @@ def _groups(batch: pd.DataFrame) -> Iterator[tuple[list, list[np.ndarray]]]:
         yield keys, texts
 
 
-def _positions(batches: Iterator[pd.DataFrame], table: np.ndarray | None) -> Iterator[pd.DataFrame]:
-    """``id, seed, around, size`` for every position, or for those whose seed may be in the table.
+def _positions(batches: Iterator[pd.DataFrame], masks: Iterable[str], table: np.ndarray | None) -> Iterator[pd.DataFrame]:
+    """``id, seed, around, size`` for every position of an item, or for those of a text whose seed may be in the table.
 
     ``around`` holds the tokens from ``WINDOW`` before the position to
     ``WINDOW + SPAN`` after it; 0 beyond the text.
@@ -95,10 +116,13 @@ def _positions(batches: Iterator[pd.DataFrame], table: np.ndarray | None) -> Ite
             row = np.concatenate([_GAP, *(part for text in texts for part in (text, _GAP))])
             sizes = np.array([len(t) for t in texts])
             ends = np.cumsum(sizes + len(_GAP))
-            for mask, mixed in zip(MASKS, seeds(row), strict=True):
+            for mask in masks:
+                mixed = seed(row, mask)
                 at = np.arange(len(mixed)) if table is None else _in_table(mixed, table)
                 owner = np.minimum(np.searchsorted(ends, at, side="right"), len(ends) - 1)
                 inside = (at >= ends[owner] - sizes[owner]) & (at + len(mask) <= ends[owner])
+                if table is None:
+                    inside &= np.array([mask in masks_for(n) for n in sizes])[owner]
                 at, owner = at[inside], owner[inside]
                 around = row[at[:, None] + np.arange(-WINDOW, WINDOW + SPAN)].view(np.int64)
                 if len(at):
@@ -136,23 +160,27 @@ def benchmark_overlaps(
     """``key, item_key, agreement`` for every document that holds a passage of a benchmark item.
 
     ``agreement`` is the best window's share of equal tokens, ``AGREE`` or
-    more. Null texts and items of fewer than eight words overlap with nothing.
-    Repeated rows give one result row.
+    more. Items of fewer than eight tokens count as exact copies only. Null texts
+    and texts without words overlap with nothing. Repeated rows give one result row.
     """
 
     def all_positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _positions(batches, None)
+        return _positions(batches, every_mask, None)
+
+    every_mask = sorted({mask for size in range(WINDOW + 1) for mask in masks_for(size)})
 
     def layout(df: DataFrame) -> str:
         return f"id {df.schema['id'].dataType.simpleString()}, seed long, around array<long>, size long"
 
     bound_batches(docs.sparkSession)
     known = benchmark.select(F.col(item_key).alias("id"), F.col(item_text).alias("text"))
-    items = known.mapInPandas(all_positions, layout(known))
+    items = staged(known.mapInPandas(all_positions, layout(known)), "benchmark-seeds")
     table = docs.sparkSession.sparkContext.broadcast(_seed_table(items))
+    sizes = [row["size"] for row in items.select(F.least("size", F.lit(WINDOW)).alias("size")).distinct().collect()]
+    masks = sorted({mask for size in sizes for mask in masks_for(size)})
 
     def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _positions(batches, table.value)
+        return _positions(batches, masks, table.value)
 
     @F.pandas_udf("double")
     def agreement(left: pd.Series, right: pd.Series, size: pd.Series) -> pd.Series:
