@@ -193,9 +193,10 @@ def benchmark_overlaps(
     return checked.groupBy(F.col("id").alias(key), F.col("item").alias(item_key)).agg(F.max("agreement").alias("agreement"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    found = free_name(docs, "found")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the documents that hold a benchmark passage. Each is judged by its text, whatever its key."""
+    digest = free_name(docs, "digest")
+    marked = docs.withColumn(digest, F.unhex(F.sha2(F.col(text).cast("binary"), 256)))
     # written first, so that Spark knows its size and moves the documents only if it is large
-    overlapping = staged(benchmark_overlaps(docs, benchmark, text, key).select(F.col(key).alias(found)).distinct(), "contaminated")
-    return docs.join(overlapping, F.col(key).eqNullSafe(F.col(found)), "left_anti")
+    overlapping = staged(benchmark_overlaps(marked, benchmark, text, digest).select(digest).distinct(), "contaminated")
+    return marked.join(overlapping, digest, "left_anti").select(*docs.columns)

@@ -258,7 +258,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One document of each group of near duplicates, with the columns of ``docs``."""
-    kept_id = free_name(docs, "kept_id")
-    kept = near_duplicates(docs, text, key).where("kept").select(F.col(key).alias(kept_id)).distinct()
-    return docs.join(staged(kept, "kept"), F.col(key).eqNullSafe(F.col(kept_id)), "left_semi")
+    """One document of each group of near duplicates, with the columns of ``docs``: the one with the smallest key.
+
+    Keys may be null or repeated: a row is told from others by its key and the
+    digest of its text. Documents without words all stay.
+    """
+    row = free_name(docs, "row")
+    digest = F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
+    marked = docs.withColumn(row, F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), digest.alias("digest")))
+    found = near_duplicates(marked.select(row, text), text, row).where("n_shingles > 0")
+    counted = found.groupBy(row).agg(F.count("*").alias("n"), F.first("kept").alias("stays"))
+    # few rows, so that the documents need not move
+    special = staged(counted.where("n > 1 or not stays").select(row, F.col("stays")), "not-single")
+    single = marked.join(special.select(row), row, "left_anti")
+    repeated = marked.join(special.where("stays").select(row), row, "left_semi").dropDuplicates([row])
+    return single.unionByName(repeated).select(*docs.columns)

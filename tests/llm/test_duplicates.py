@@ -92,6 +92,14 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_dropping_near_duplicates_without_usable_keys(spark):
+    words = " ".join(f"w{k}" for k in range(80))
+    rows = [(None, words), (None, f"{words} more"), (None, "a text of its own, not like others"), (None, None), (None, None)]
+    same = [(5, f"x {words}"), (5, "one more text that stands alone here"), (5, "one more text that stands alone here")]
+    kept = drop_near_duplicates(_docs(spark, rows + same)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([*rows[2:], *same[:2]], key=str)
+
+
 @pytest.mark.parametrize("share", [0.8, 0.9])
 def test_bands_find_similar_sets(share):
     rng = random.Random(3)
