@@ -15,8 +15,12 @@ from pedalcast.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones speak; texts without any letter go."""
-    return language.identify_language(docs).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Documents in a language that the labelled ones speak; texts without any letter go.
+
+    Without labels there is no language to tell, and every text with a letter stays.
+    """
+    written = (F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    return language.identify_language(docs).where(written).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

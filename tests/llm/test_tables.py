@@ -139,6 +139,11 @@ def test_stages_leave_other_columns_alone(spark, data_root):
             assert [row[n] for n in names] == [f"{n}{row.doc_id}" for n in names], name
 
 
+def test_texts_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "yes", None), (2, "12!", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
+
+
 def test_pipeline_keeps_one_of_each_clean_document(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
