@@ -39,8 +39,10 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
 
 
 def with_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their SentencePiece ids in ``piece_ids``."""
-    return pieces.encode(docs, pieces.read_model())
+    """The documents with their SentencePiece ids in ``piece_ids``, and in ``round_trip`` whether these give the text back."""
+    model = pieces.read_model()
+    decoded = pieces.decoded(F.col("piece_ids"), model)
+    return pieces.encode(docs, model).withColumn("round_trip", decoded.eqNullSafe(F.col("text")))
 
 
 STAGES = [

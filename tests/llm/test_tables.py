@@ -155,4 +155,5 @@ def test_pipeline_keeps_one_of_each_clean_document(spark, data_root):
         assert kept.select("doc_id").subtract(before.select("doc_id")).isEmpty(), name
     assert kept.where("text = '12345'").isEmpty()
     assert kept.count() == kept.select("text").distinct().count()
+    assert kept.where("not round_trip").isEmpty()
     assert kept.where("piece_ids is null").isEmpty() and kept.count() > 0.7 * docs.count()
