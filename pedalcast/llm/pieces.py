@@ -103,7 +103,7 @@ class PieceModel:
             self.words.clear()
             new = set(words)
         listed = list(new)
-        for word, ids in zip(listed, self.plain.encode(listed), strict=True):
+        for word, ids in zip(listed, self.plain.encode(listed, num_threads=1), strict=True):
             self.words[word] = array("i", ids).tobytes()
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
