@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.llm import (
+    byte_pairs,
     decontamination,
     exact_duplicates,
     language,
@@ -19,6 +20,7 @@ from pedalcast.llm import (
     pieces,
     secret_spans,
     sharding,
+    source_divergence,
     warc,
 )
 from pedalcast.llm.staging import bound_batches
@@ -111,3 +113,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     found = language.identify_language(read_table(spark, folder, "documents").select("doc_id", "text", "lang"))
     return found.select("doc_id", (~language.for_training("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def source_term_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the terms that each source uses most beyond its language."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level token ids of every document: their number, and digests of the ids and of the bytes that they decode to."""
+    ranks = byte_pairs.read_ranks()
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = byte_pairs.encode(docs, ranks).select("doc_id", "token_ids")
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+    )
