@@ -7,8 +7,8 @@ cut into chunks that different tasks work on:
    chunk's left edge to every piece that may cover its right edge, the best
    score of the pieces between (max-plus: scores add along a path, the best
    path wins).
-2. The matrices of a document are multiplied in order, which fixes the piece
-   at every edge.
+2. Neighbouring matrices are multiplied in pairs until one is left, which fixes
+   the piece at every edge.
 3. Each chunk then traces its own pieces back between its two edges.
 
 In a byte-pair model, two pieces may follow each other only if the model
@@ -22,8 +22,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -41,9 +39,6 @@ MODEL_FILE = "piece_bpe_32k.model"
 GIANT_CHARS = 1 << 16
 CHUNK_CHARS = 1 << 14
 SPACE = "▁"
-#: Words whose pieces a task remembers; most words of a text have come before.
-MOST_WORDS = 50_000
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class Edge(NamedTuple):
@@ -91,21 +86,10 @@ class PieceModel:
         self.longest = max(map(len, self.ids))
         self.words_apart = all(SPACE not in p.lstrip(SPACE) for p in self.ids)
         self.joined: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a normalised text; word by word where no piece spans two words."""
-        if not self.words_apart:
-            return np.array(self.plain.encode(text), np.int32)
-        words = WORD.findall(text)
-        new = set(words).difference(self.words)
-        if new and len(self.words) > MOST_WORDS:
-            self.words.clear()
-            new = set(words)
-        listed = list(new)
-        for word, ids in zip(listed, self.plain.encode(listed, num_threads=1), strict=True):
-            self.words[word] = array("i", ids).tobytes()
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+        """The ids of a normalised text."""
+        return np.array(self.plain.encode(text), np.int32)
 
     def starting(self, text: str, at: int) -> Iterator[tuple[str, tuple[int, ...], float]]:
         """The pieces that the text has at a position; a character without a piece stands for its bytes."""
@@ -186,25 +170,46 @@ def transfer(model: PieceModel, text: str, low: int, high: int, first: bool) ->
     ]
 
 
-def best_edges(matrices: list[list[tuple[int, int, int, int, float]]]) -> list[tuple[Edge, Edge]]:
-    """The entry and exit edge of every chunk on the document's best path."""
-    reached, chosen = {Edge(0, 0): 0.0}, []
-    for matrix in matrices:
-        after: dict[Edge, float] = {}
-        source: dict[Edge, Edge] = {}
-        for a, b, c, d, score in matrix:
-            entry, leaving = Edge(a, b), Edge(c, d)
-            total = reached.get(entry, -math.inf) + score
-            if total > after.get(leaving, -math.inf):
-                after[leaving], source[leaving] = total, entry
-        reached = after
-        chosen.append(source)
-    leaving = max(reached, key=reached.__getitem__)
-    path = []
-    for source in reversed(chosen):
-        path.append((source[leaving], leaving))
-        leaving = source[leaving]
-    return path[::-1]
+Matrix = dict[tuple[Edge, Edge], float]
+
+
+def product(left: Matrix, right: Matrix) -> Matrix:
+    """The matrix of two neighbouring stretches: the best score over all edges between them."""
+    onward: dict[Edge, list[tuple[Edge, float]]] = {}
+    for (middle, leaving), score in right.items():
+        onward.setdefault(middle, []).append((leaving, score))
+    best: Matrix = {}
+    for (entry, middle), score in left.items():
+        for leaving, more in onward.get(middle, ()):
+            if score + more > best.get((entry, leaving), -math.inf):
+                best[entry, leaving] = score + more
+    return best
+
+
+def best_edges(matrices: list[Matrix]) -> list[tuple[Edge, Edge]]:
+    """The entry and exit edge of every chunk on the document's best path.
+
+    Neighbouring matrices are multiplied in pairs, round by round, until one is
+    left. Its best cell gives the ends of the path; going back through the
+    rounds splits each stretch at its best middle edge.
+    """
+    rounds = [matrices]
+    while len(rounds[-1]) > 1:
+        last = rounds[-1]
+        rounds.append([product(*last[i : i + 2]) if i + 1 < len(last) else last[i] for i in range(0, len(last), 2)])
+    path = [max(rounds[-1][0], key=rounds[-1][0].__getitem__)]
+    for finer in reversed(rounds[:-1]):
+        split = []
+        for i, (entry, leaving) in enumerate(path):
+            if 2 * i + 1 == len(finer):
+                split.append((entry, leaving))
+                continue
+            left, right = finer[2 * i], finer[2 * i + 1]
+            middles = [middle for start, middle in left if start == entry and (middle, leaving) in right]
+            middle = max(middles, key=lambda m: left[entry, m] + right[m, leaving])
+            split += [(entry, middle), (middle, leaving)]
+        path = split
+    return path
 
 
 def trace_back(model: PieceModel, text: str, low: int, high: int, entry: Edge | None, leaving: Edge) -> list[int]:
@@ -236,7 +241,7 @@ def _encode_giants(giants: DataFrame, model: bytes, chunk_chars: int) -> DataFra
             yield pd.DataFrame(rows, columns=["text_key", "chunk", "a", "b", "c", "d", "score"])
 
     def fixed_edges(cells: pd.DataFrame) -> pd.DataFrame:
-        grouped = [list(g[["a", "b", "c", "d", "score"]].itertuples(index=False, name=None)) for _, g in cells.groupby("chunk")]
+        grouped = [{(Edge(r.a, r.b), Edge(r.c, r.d)): r.score for r in g.itertuples()} for _, g in cells.groupby("chunk")]
         rows = [(cells["text_key"].iloc[0], n, *entry, *leaving) for n, (entry, leaving) in enumerate(best_edges(grouped))]
         return pd.DataFrame(rows, columns=["text_key", "chunk", "a", "b", "c", "d"])
 
