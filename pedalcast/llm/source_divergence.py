@@ -27,7 +27,7 @@ TOP_TERMS = 10
 #: Shares are whole numbers of this unit, so that all arithmetic is exact.
 UNIT = 1_000_000_000
 #: Words in a block of the rarest ones; blocks of frequent words have fewer.
-BLOCK = 4096
+BLOCK = 1024
 #: Sources compared with each other in one task.
 SOURCES = 128
 #: Characters of text whose words a task counts before it hands them on.
@@ -66,9 +66,9 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _share(count: str) -> Column:
     """A term's smoothed share of its group's text, from the group's ``total`` and the number of terms ``v``."""
-    return F.expr(
-        f"1 + (cast({UNIT} as decimal(10, 0)) * cast({count} + 2 as decimal(20, 0))) div cast(total + 2 * v as decimal(20, 0))"
-    )
+    # decimals are slow and only needed where the product exceeds 64 bits
+    exact = f"(cast({UNIT} as decimal(10, 0)) * cast({count} + 2 as decimal(20, 0))) div cast(total + 2 * v as decimal(20, 0))"
+    return F.expr(f"1 + CASE WHEN {count} < {(1 << 62) // UNIT} THEN {UNIT}L * ({count} + 2) div (total + 2 * v) ELSE {exact} END")
 
 
 def _divergence(p: Column | np.ndarray, q: Column | np.ndarray) -> np.ndarray:
@@ -129,7 +129,7 @@ def _pair_values(counts: DataFrame, terms: DataFrame, groups: DataFrame) -> Data
     magnitude = F.length(F.bin("lang_n")) - 1
     classed = terms.select("lang", "term", magnitude.alias("magnitude"))
     sized = classed.groupBy("lang", "magnitude").agg(F.count("*").alias("n_terms"))
-    room = F.lit(BLOCK) / F.pow(F.lit(2), F.least(F.greatest(F.col("magnitude") - 3, F.lit(0)), F.lit(6)))
+    room = F.lit(BLOCK) / F.pow(F.lit(2), F.least(F.greatest(F.col("magnitude") - 3, F.lit(0)), F.lit(4)))
     number = F.pmod(F.xxhash64("term"), F.ceil(F.col("n_terms") / room))
     dealt = classed.join(sized, ["lang", "magnitude"]).select(
         "lang", "term", (F.shiftleft(F.col("magnitude").cast("long"), 48) + number).alias("block")
