@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.llm.key_filter import split_by_keys
 from pedalcast.llm.staging import bound_batches, free_name, staged
 
 #: 1: the token counts; 0: it is ignored. In a window of 16 tokens, three may differ.
@@ -197,6 +198,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text")
     """``docs`` without the documents that hold a benchmark passage. Each is judged by its text, whatever its key."""
     digest = free_name(docs, "digest")
     marked = docs.withColumn(digest, F.unhex(F.sha2(F.col(text).cast("binary"), 256)))
-    # written first, so that Spark knows its size and moves the documents only if it is large
     overlapping = staged(benchmark_overlaps(marked, benchmark, text, digest).select(digest).distinct(), "contaminated")
-    return marked.join(overlapping, digest, "left_anti").select(*docs.columns)
+    possible, others = split_by_keys(marked, digest, overlapping)
+    return others.unionByName(possible.join(overlapping, digest, "left_anti")).select(*docs.columns)

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.llm.components import connected_components
+from pedalcast.llm.key_filter import split_by_keys
 from pedalcast.llm.staging import bound_batches, free_name, staged
 
 WORDS = 5
@@ -238,7 +239,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     )
 
     wanted = staged(nodes.join(neighbours, "node", "left_semi").select(F.col("id").alias("wanted")).distinct(), "near-ids")
-    texts = docs.join(wanted, F.expr("id <=> wanted"), "left_semi").select("text")
+    possible, _ = split_by_keys(docs, "id", wanted)
+    texts = possible.join(wanted, F.expr("id <=> wanted"), "left_semi").select("text")
     found = texts.mapInPandas(_sets, "node binary, shingles array<long>")
     sets = staged(found.join(neighbours, "node", "left_semi").dropDuplicates(["node"]), "near-sets")
 
@@ -268,8 +270,8 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     marked = docs.withColumn(row, F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), digest.alias("digest")))
     found = near_duplicates(marked.select(row, text), text, row).where("n_shingles > 0")
     counted = found.groupBy(row).agg(F.count("*").alias("n"), F.first("kept").alias("stays"))
-    # few rows, so that the documents need not move
     special = staged(counted.where("n > 1 or not stays").select(row, F.col("stays")), "not-single")
-    single = marked.join(special.select(row), row, "left_anti")
-    repeated = marked.join(special.where("stays").select(row), row, "left_semi").dropDuplicates([row])
-    return single.unionByName(repeated).select(*docs.columns)
+    possible, others = split_by_keys(marked, row, special.select(row))
+    single = possible.join(special.select(row), row, "left_anti")
+    repeated = possible.join(special.where("stays").select(row), row, "left_semi").dropDuplicates([row])
+    return others.unionByName(single).unionByName(repeated).select(*docs.columns)
