@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.operators.features import feature_preparation_stage
@@ -151,6 +151,19 @@ def tree_summary(model: PipelineModel) -> list[tuple[int, float, int, int]]:
     ]
 
 
+def split_gains(trees: GBTRegressionModel, folder: str) -> DataFrame:
+    """``slot, gain`` of every input that a tree splits on, summed over all splits of all trees.
+
+    A split's gain is the fall in the summed squared error of the values that
+    its tree was fitted to: what the learner stores for a split is the fall for
+    each record, and here it counts for all records that reach the split.
+    ``folder`` is a new folder, where the nodes are stored to be read as a table.
+    """
+    trees.save(f"{folder}/trees")
+    nodes = SparkSession.active().read.parquet(f"{folder}/trees/data").select("nodeData.*").where("leftChild >= 0")
+    return nodes.groupBy(F.col("split.featureIndex").alias("slot")).agg(F.sum(F.col("gain") * F.col("impurityStats")[0]).alias("gain"))
+
+
 def staged_mse(model: PipelineModel, df: DataFrame) -> list[float]:
     """Mean squared error of the first k trees, k = 1..rounds, over ``df`` (one pass per round).
 

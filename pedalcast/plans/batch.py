@@ -13,12 +13,15 @@ Scoring is a narrow projection: no shuffle until the single-file write.
 from __future__ import annotations
 
 import argparse
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.operators.model import score
+from pedalcast.operators.parse import parse_lines
 from pedalcast.plans import duck
+from pedalcast.plans.feed import PARSE_FEED_LINES_SQL, QUARANTINE_FEED_LINES_SQL
 from pedalcast.plans.modeling import stored_records
 from pedalcast.plans.train import saved_demand_model
 from pedalcast.registry import load_model
@@ -214,3 +217,69 @@ SELECT 'rental_hours' AS source, reason, count(*) AS n FROM history WHERE reason
 UNION ALL
 SELECT 'demand_requests' AS source, reason, count(*) AS n FROM requests GROUP BY reason
 """
+
+
+def _month(instant: str) -> Column:
+    """The first day of the instant's month in UTC, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.expr(f"cast(floor(unix_micros({instant}) / 86400000000D) as int)")), "month")
+
+
+def _arrival_months(deliveries: DataFrame, key: str) -> DataFrame:
+    """``key, month`` of each record's first logged arrival."""
+    return deliveries.groupBy(key).agg(F.min("delivered_at").alias("first")).select(key, _month("first").alias("month"))
+
+
+def rejects_by_reason_and_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records training and scoring set aside, per source table, reason and month of arrival.
+
+    Records of the history count once, however often they were delivered;
+    requests and feed lines count each. Feed lines are bad, or good but not
+    scorable. The month is NULL where no arrival was logged.
+    """
+    _, history = stored_records(spark, folder)
+    arrived = _arrival_months(read_table(spark, folder, "rental_deliveries"), "obs_id")
+    asked = _arrival_months(read_table(spark, folder, "request_deliveries"), "req_id")
+    parsed = parse_lines(read_table(spark, folder, "feed_lines"), keep=["landed_at"])
+    model = load_model(saved_demand_model(spark, folder))
+    _, unscorable = score(model, parsed.where("reason is null").drop("reason"), keep=[])
+    lines = parsed.where("reason is not null").select("reason", "landed_at").unionByName(unscorable.select("reason", "landed_at"))
+    parts = {
+        "rental_hours": history.select("obs_id", "reason").join(arrived, "obs_id", "left"),
+        "demand_requests": unscorable_requests(spark, folder).join(asked, "req_id", "left"),
+        "feed_lines": lines.withColumn("month", _month("landed_at")),
+    }
+    counted = [
+        rows.groupBy("reason", "month").agg(F.count(F.lit(1)).alias("records")).select(F.lit(source).alias("source"), "reason", "month", "records")
+        for source, rows in parts.items()
+    ]
+    return reduce(DataFrame.unionByName, counted)
+
+
+REJECTS_BY_REASON_AND_MONTH_SQL = f"""
+WITH history AS (
+  SELECT obs_id, {duck.first_problem()} AS reason FROM (SELECT DISTINCT ON (obs_id) * FROM rental_hours)
+),
+arrived AS (SELECT obs_id, min(delivered_at) AS first FROM rental_deliveries GROUP BY obs_id),
+asked AS (SELECT req_id, min(delivered_at) AS first FROM request_deliveries GROUP BY req_id),
+requests AS ({UNSCORABLE_REQUESTS_SQL}),
+bad AS ({QUARANTINE_FEED_LINES_SQL}),
+good AS ({PARSE_FEED_LINES_SQL}),
+seen AS (SELECT * FROM history JOIN (SELECT DISTINCT ON (obs_id) * FROM rental_hours) USING (obs_id) WHERE reason IS NULL AND {duck.keyed_bucket('obs_id')} < 70),
+judged AS (
+  SELECT file_name, line_no,
+         CASE WHEN {duck.calendar_hour_of('g.datetime')} IS NULL THEN 'bad_datetime'
+              WHEN g.holiday NOT IN (SELECT holiday FROM seen) OR g.workingday NOT IN (SELECT workingday FROM seen)
+                THEN 'unseen_category' END AS reason
+  FROM good g
+),
+lines AS (
+  SELECT file_name, line_no, reason FROM bad
+  UNION ALL SELECT file_name, line_no, reason FROM judged WHERE reason IS NOT NULL
+),
+dated AS (
+  SELECT 'rental_hours' AS source, reason, first FROM history LEFT JOIN arrived USING (obs_id) WHERE reason IS NOT NULL
+  UNION ALL SELECT 'demand_requests', reason, first FROM requests LEFT JOIN asked USING (req_id)
+  UNION ALL SELECT 'feed_lines', reason, landed_at FROM lines JOIN feed_lines USING (file_name, line_no)
+)
+SELECT source, reason, CAST(date_trunc('month', first) AS DATE) AS month, count(*) AS records FROM dated GROUP BY ALL
+"""

@@ -26,8 +26,10 @@ from pedalcast.operators.model import (
     fit_demand_model,
     score,
     scorable,
+    split_gains,
     staged_mse,
     tree_summary,
+    trees_of,
 )
 from pedalcast.operators.quality import drop_repeated_records, flag_problems, split_usable, usability_checks
 from pedalcast.operators.split import TEST, TRAIN, with_part
@@ -184,6 +186,19 @@ def gbt_fit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def feature_importance(model: PipelineModel, folder: str, features: tuple[str, ...] = FEATURE_ORDER) -> DataFrame:
+    """``slot, feature, importance`` for every model input: its share of the gains of all splits, 0 for an unused input."""
+    gains = split_gains(trees_of(model), folder)
+    total = gains.agg(F.sum("gain")).first()[0] or 1.0
+    slots = gains.sparkSession.createDataFrame(list(enumerate(features)), "slot int, feature string")
+    return slots.join(gains, "slot", "left").select("slot", "feature", (F.coalesce("gain", F.lit(0.0)) / total).alias("importance"))
+
+
+def gbt_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each of the 18 inputs adds to the boosted trees."""
+    return feature_importance(holdout_experiment(spark, folder).model, fresh_dir(spark, "tree-nodes"))
+
+
 def gbt_staged_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out RMSE using only the first k trees, k = 1..10."""
     exp = holdout_experiment(spark, folder)
@@ -274,6 +289,8 @@ __all__ = [
     "fit_experiment",
     "compare_gbt_linear",
     "fit_all_stages",
+    "feature_importance",
+    "gbt_feature_importance",
     "gbt_fit",
     "gbt_staged_rmse",
     "holdout_error_by_station",

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("rental_hours", "demand_requests", "feed_lines")
+TABLES = ("rental_hours", "demand_requests", "feed_lines", "rental_deliveries", "request_deliveries")
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

@@ -36,6 +36,7 @@ PAIRS = {
     "unscorable_requests": (batch.unscorable_requests, batch.UNSCORABLE_REQUESTS_SQL),
     "station_share_of_demand": (modeling.station_share_of_demand, modeling.STATION_SHARE_OF_DEMAND_SQL),
     "rejects_by_reason": (batch.rejects_by_reason, batch.REJECTS_BY_REASON_SQL),
+    "rejects_by_reason_and_month": (batch.rejects_by_reason_and_month, batch.REJECTS_BY_REASON_AND_MONTH_SQL),
 }
 
 
