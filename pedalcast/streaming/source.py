@@ -1,23 +1,26 @@
 """Lines of the files that land in a folder, as a stream.
 
-Each new file is read whole (``wholetext``) and split into numbered lines in
-the same projection, so every line carries its file name (relative to the
-landing folder), its 1-based line number and the file's landing time (its
-modification time). A carriage return before the newline counts as part of
+Every line carries its file name (relative to the landing folder), its 1-based
+line number and the file's landing time (its modification time). A carriage return before the newline counts as part of
 the line break; a blank line is a row with an empty value. Progress is kept in
 the streaming checkpoint, so each file is read once across restarts, files
 present at the first start are read too, and a file delivered again under a
 new name is read again.
 
-A landed file is one row before it is split, so it must fit in one task's
-memory; feed files are small, and there are many of them, which is what the
-file source parallelises over.
+There are two ways to number lines:
+
+* ``landed_splits`` reads large files in splits, by several tasks. A line's
+  number is its place in the split plus the lines of all splits before, which
+  needs a finished batch: ``numbered_lines`` adds it within ``foreachBatch``.
+* ``landed_lines`` numbers lines in the stream itself, for jobs that go on
+  there. It reads each file whole, so a file must fit in one task's memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pedalcast.storage import local_name
 
@@ -66,6 +69,45 @@ def lines_of_files(files: DataFrame, landing_dir: str) -> DataFrame:
     )
 
 
+def _lines_in_splits(raw: DataFrame, landing_dir: str) -> DataFrame:
+    return raw.select(
+        _relative_name(F.col("_metadata.file_path"), landing_dir).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("__line"),
+    )
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, landed_at, value`` for a batch of ``landed_splits``.
+
+    Lines are counted in each split, and the counts of the splits before it are
+    added. There are as many counts as splits, which Spark's driver has listed
+    already, so they are broadcast and no line is moved.
+    """
+    # Spark numbers the rows of a task in reading order, and a task reads its splits one after the other
+    placed = lines.withColumn("__row", F.monotonically_increasing_id())
+    splits = placed.groupBy("file_name", "split_start").agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__lines"))
+    before = F.sum("__lines").over(Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1))
+    starts = splits.select("file_name", "split_start", (F.coalesce(before, F.lit(0)) - F.col("__first") + 1).alias("__shift"))
+    return placed.join(F.broadcast(starts), ["file_name", "split_start"]).select(
+        "file_name", (F.col("__row") + F.col("__shift")).cast("int").alias("line_no"), "landed_at", _strip_cr(F.col("__line")).alias("value")
+    )
+
+
+def _stream_reader(spark: SparkSession, max_files_per_trigger: int | None, max_file_age: str) -> DataStreamReader:
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", max_file_age)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else reader
+
+
+def landed_splits(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE
+) -> DataFrame:
+    """Streaming DataFrame of lines without numbers, to be completed by ``numbered_lines``; options as in ``landed_lines``."""
+    reader = _stream_reader(spark, max_files_per_trigger, max_file_age).option("lineSep", "\n")
+    return _lines_in_splits(reader.load(landing_dir), landing_dir)
+
+
 def landed_lines(
     spark: SparkSession,
     landing_dir: str,
@@ -79,19 +121,11 @@ def landed_lines(
     as ``"30d"``) skips files that much older than the newest one, which keeps
     the list of known files short in folders that never receive old files.
     """
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("maxFileAge", max_file_age)
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = _stream_reader(spark, max_files_per_trigger, max_file_age).option("wholetext", "true")
     return lines_of_files(reader.load(landing_dir), landing_dir)
 
 
 def landed_lines_batch(spark: SparkSession, landing_dir: str, files: list[str] | None = None) -> DataFrame:
-    """The same lines read as a static table (all files, or the given ones)."""
-    reader = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-    raw = reader.load(files) if files else reader.load(landing_dir)
-    return lines_of_files(raw, landing_dir)
+    """The same lines read as a static table (all files, or the given ones), large files in splits."""
+    reader = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+    return numbered_lines(_lines_in_splits(reader.load(files or landing_dir), landing_dir))

@@ -19,7 +19,17 @@ from pedalcast.registry import (
     version_folder,
 )
 from pedalcast.sinks.csv import WRITE_OPTIONS, write_csv
-from pedalcast.sinks.jdbc import key_statement, read_jdbc, upsert_jdbc, upsert_statement, write_jdbc
+from pedalcast.sinks.jdbc import (
+    bounded_keys,
+    execute_in_transaction,
+    has_unique_key,
+    key_statement,
+    read_jdbc,
+    staging_name,
+    upsert_jdbc,
+    upsert_statement,
+    write_jdbc,
+)
 from pedalcast.sources.csv import CSV_OPTIONS, read_csv_by_header
 from pedalcast.spec import DEMAND_REQUESTS_SCHEMA
 
@@ -175,3 +185,43 @@ def test_csv_without_multiline_reads_the_same(spark, scratch):
     a, _ = read_csv_by_header(spark, path, DEMAND_REQUESTS_SCHEMA)
     b, _ = read_csv_by_header(spark, path, DEMAND_REQUESTS_SCHEMA, multi_line=False)
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect()) == sorted(rows)
+
+
+DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def test_jdbc_reads_in_ranges(spark, scratch):
+    url = f"jdbc:derby:{scratch}/db;create=true"
+    rows = [(f"f{i % 3}", i if i % 7 else None, i * 0.5) for i in range(300)]
+    write_jdbc(spark.createDataFrame(rows, "file_name string, line_no int, prediction double"), url, "h", "overwrite", DERBY)
+    read = read_jdbc(spark, url, "h", DERBY, split_by="line_no", parts=4)
+    assert sorted(map(tuple, read.collect()), key=str) == sorted(rows, key=str)
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 150
+    write_jdbc(spark.createDataFrame(rows[:1], "file_name string, line_no int, prediction double"), url, "one", "overwrite", DERBY)
+    assert read_jdbc(spark, url, "one", DERBY, split_by="line_no").count() == 1
+
+
+def test_upsert_makes_up_for_a_missing_index(spark, scratch):
+    url = f"jdbc:derby:{scratch}/db;create=true"
+    rows = spark.createDataFrame([("a", 1, 0.5), ("b", 1, 1.5)], "file_name string, line_no int, prediction double")
+    key = ["file_name", "line_no"]
+    # as an interrupted first call leaves it: the table is there, its index is not
+    write_jdbc(rows.limit(0), url, "history", "append", bounded_keys(rows, key, DERBY))
+    assert not has_unique_key(spark, url, "history", key, DERBY)
+    upsert_jdbc(rows, url, "history", key, DERBY)
+    upsert_jdbc(rows, url, "history", key, DERBY)
+    assert has_unique_key(spark, url, "history", key, DERBY) and read_jdbc(spark, url, "history", DERBY).count() == 2
+    with pytest.raises(Exception, match="(?i)duplicate"):
+        execute_in_transaction(spark, url, ["INSERT INTO history SELECT * FROM history"], DERBY)
+
+
+def test_names_and_types_for_databases_that_tell_case_apart(spark):
+    assert staging_name("mydb.predictions").startswith("mydb.PREDICTIONS_STAGE_")
+    assert staging_name("predictions").startswith("PREDICTIONS_STAGE_")
+    rows = spark.createDataFrame([], "file_name string, line_no int, datetime string")
+    key = ["file_name", "line_no"]
+    assert bounded_keys(rows, key)["createTableColumnTypes"] == "`file_name` VARCHAR(768)"
+    given = {"createTableColumnTypes": "file_name VARCHAR(99)"}
+    assert bounded_keys(rows, key, given) == given
+    assert bounded_keys(rows, ["line_no"], {"user": "x"}) == {"user": "x"}
