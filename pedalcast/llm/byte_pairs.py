@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.llm.int_table import ABSENT, IntTable
 from pedalcast.llm.staging import bound_batches
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -44,9 +45,6 @@ SECTION, CELLS, MOST_WORDS = 1 << 20, 1 << 21, 400_000
 LONG_WORD = 64
 #: Bytes up to which a piece is a matrix row; in longer ones, rounds over the whole row would cost its length squared.
 WIDEST = 1024
-NO_PAIR = np.int32(0x7FFFFFFF)
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_FREE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -55,48 +53,16 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-class PairTable:
-    """Ranks of token pairs, in a hash table that looks up whole arrays."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        found = {
+def pair_ranks(ranks: dict[bytes, int]) -> IntTable:
+    """The rank that each pair of tokens has when joined."""
+    return IntTable(
+        {
             (ranks[token[:cut]] << 32 | ranks[token[cut:]]): rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        keys, values = np.fromiter(found.keys(), np.uint64, len(found)), np.fromiter(found.values(), np.int32, len(found))
-        bits = max(4, int(len(found)).bit_length() + 3)
-        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
-        self.keys, self.values = np.full(1 << bits, _FREE), np.full(1 << bits, NO_PAIR)
-        slots = self._slots(keys)
-        while len(keys):
-            free = self.keys[slots] == _FREE
-            _, first = np.unique(slots, return_index=True)
-            placed = np.zeros(len(keys), bool)
-            placed[first] = free[first]
-            self.keys[slots[placed]], self.values[slots[placed]] = keys[placed], values[placed]
-            keys, values, slots = keys[~placed], values[~placed], (slots[~placed] + 1) & self.mask
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * _MIX >> self.shift).astype(np.int64)
-
-    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair of tokens, or ``NO_PAIR``; a token of -1 has no pair."""
-        keys = left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64) & np.uint64(0xFFFFFFFF)
-        slots = self._slots(keys)
-        there = self.keys[slots]
-        found = np.where(there == keys, self.values[slots], NO_PAIR)
-        at = np.flatnonzero((there != keys) & (there != _FREE))
-        slots = slots.ravel()[at]
-        wanted, flat = keys.ravel()[at], found.ravel()
-        while len(at):
-            slots = (slots + 1) & self.mask
-            there = self.keys[slots]
-            hit, open_ = there == wanted, (there != wanted) & (there != _FREE)
-            flat[at[hit]] = self.values[slots[hit]]
-            at, slots, wanted = at[open_], slots[open_], wanted[open_]
-        return flat.reshape(keys.shape)
+    )
 
 
 def words_of(text: str) -> list[str]:
@@ -127,9 +93,13 @@ class BytePairs:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines()) if token}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.table = PairTable(self.ranks)
+        self.pairs = pair_ranks(self.ranks)
         self.known: dict[str, bytes] = {}
 
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of tokens, or ``ABSENT``; a token of -1 has no pair."""
+        return self.pairs.get(left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64) & np.uint64(0xFFFFFFFF))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         return [np.frombuffer(b"".join(parts), np.int32) for parts in self._packed(texts)]
@@ -193,13 +163,13 @@ class BytePairs:
         sizes = np.array([len(piece) for piece in pieces])
         letters = np.frombuffer(b"".join(piece.ljust(width, b"\0") for piece in pieces), np.uint8).reshape(-1, width)
         ids = np.where(np.arange(width) < sizes[:, None], self.single[letters], np.int32(-1))
-        ranks = self.table.ranks(ids[:, :-1], ids[:, 1:])
+        ranks = self._joined(ids[:, :-1], ids[:, 1:])
         owner = np.arange(len(pieces))
         while len(owner):
             row = np.arange(len(owner))
             at = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(owner), np.int64)
-            best = ranks[row, at] if ranks.shape[1] else np.full(len(owner), NO_PAIR)
-            ended = best == NO_PAIR
+            best = ranks[row, at] if ranks.shape[1] else np.full(len(owner), ABSENT)
+            ended = best == ABSENT
             if ended.any():
                 left = ids[ended]
                 packed, step = left.tobytes(), 4 * left.shape[1]
@@ -215,8 +185,8 @@ class BytePairs:
             ids = np.take_along_axis(ids, places + (places > at[:, None]), axis=1)
             ranks = np.take_along_axis(ranks, places[:-1] + (places[:-1] > at[:, None]), axis=1)
             before, behind = at > 0, at < ranks.shape[1]
-            ranks[row[before], at[before] - 1] = self.table.ranks(ids[row[before], at[before] - 1], best[before])
-            ranks[row[behind], at[behind]] = self.table.ranks(best[behind], ids[row[behind], at[behind] + 1])
+            ranks[row[before], at[before] - 1] = self._joined(ids[row[before], at[before] - 1], best[before])
+            ranks[row[behind], at[behind]] = self._joined(best[behind], ids[row[behind], at[behind] + 1])
 
     def _merged_long(self, piece: bytes) -> bytes:
         """The same merges in the same order, found by a heap."""

@@ -30,6 +30,8 @@ MASKS = ("11111111", "110110110011", "101101011101", "111010010111", "1110111",
 SHORT_MASKS = ("11101", "1111")
 #: Items of fewer tokens count as exact copies only.
 EXACT_BELOW = 8
+#: Items of fewer tokens, such as "Yes", occur in any text; they count only as a whole line or document.
+WHOLE_BELOW = 5
 SPAN = max(map(len, MASKS))
 #: An overlap is a window of this many tokens (or the whole item, if shorter) ...
 WINDOW = 16
@@ -66,9 +68,9 @@ def tokens(text: str | None) -> np.ndarray:
 
 
 def masks_for(size: int) -> tuple[str, ...]:
-    """The masks that find an item of this many tokens."""
+    """The masks that find an item of this many tokens within a text."""
     if size < EXACT_BELOW:
-        return ("1" * size,) if size else ()
+        return ("1" * size,) if size >= WHOLE_BELOW else ()
     return MASKS if size >= WINDOW else MASKS + SHORT_MASKS
 
 
@@ -106,13 +108,33 @@ def _groups(batch: pd.DataFrame) -> Iterator[tuple[list, list[np.ndarray]]]:
         yield keys, texts
 
 
-def _positions(batches: Iterator[pd.DataFrame], masks: Iterable[str], table: np.ndarray | None) -> Iterator[pd.DataFrame]:
+def _whole_parts(batch: pd.DataFrame, lines: bool, table: np.ndarray | None) -> Iterator[pd.DataFrame]:
+    """As ``_positions``, for texts of fewer than ``WHOLE_BELOW`` tokens, and for such lines of any text."""
+    rows = []
+    for key, text in zip(batch["id"], batch["text"], strict=True):
+        for part in {text, *text.split("\n")} if lines and text else {text}:
+            hashed = tokens(part)
+            if 0 < len(hashed) < WHOLE_BELOW:
+                mixed = ~seed(hashed, "1" * len(hashed))
+                if table is None or len(_in_table(mixed, table)):
+                    around = np.zeros(2 * WINDOW + SPAN, np.uint64)
+                    around[WINDOW : WINDOW + len(hashed)] = hashed
+                    rows.append((key, mixed.view(np.int64)[0], around.view(np.int64), len(hashed)))
+    if rows:
+        yield pd.DataFrame(rows, columns=["id", "seed", "around", "size"]).astype({"id": batch["id"].dtype})
+
+
+def _positions(batches: Iterator[pd.DataFrame], masks: Iterable[str], table: np.ndarray | None, whole: bool) -> Iterator[pd.DataFrame]:
     """``id, seed, around, size`` for every position of an item, or for those of a text whose seed may be in the table.
 
+    ``whole`` adds texts that are very short, and on the training side short lines.
+
     ``around`` holds the tokens from ``WINDOW`` before the position to
     ``WINDOW + SPAN`` after it; 0 beyond the text.
     """
     for batch in batches:
+        if whole:
+            yield from _whole_parts(batch, table is not None, table)
         for keys, texts in _groups(batch):
             row = np.concatenate([_GAP, *(part for text in texts for part in (text, _GAP))])
             sizes = np.array([len(t) for t in texts])
@@ -161,12 +183,12 @@ def benchmark_overlaps(
     """``key, item_key, agreement`` for every document that holds a passage of a benchmark item.
 
     ``agreement`` is the best window's share of equal tokens, ``AGREE`` or
-    more. Items of fewer than eight tokens count as exact copies only. Null texts
-    and texts without words overlap with nothing. Repeated rows give one result row.
+    more. Items of fewer than eight tokens count as exact copies only, and those of
+    fewer than five only if they are a whole line or document. Null texts and texts without words overlap with nothing. Repeated rows give one result row.
     """
 
     def all_positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _positions(batches, every_mask, None)
+        return _positions(batches, every_mask, None, True)
 
     every_mask = sorted({mask for size in range(WINDOW + 1) for mask in masks_for(size)})
 
@@ -178,10 +200,10 @@ def benchmark_overlaps(
     items = staged(known.mapInPandas(all_positions, layout(known)), "benchmark-seeds")
     table = docs.sparkSession.sparkContext.broadcast(_seed_table(items))
     sizes = [row["size"] for row in items.select(F.least("size", F.lit(WINDOW)).alias("size")).distinct().collect()]
-    masks = sorted({mask for size in sizes for mask in masks_for(size)})
+    masks, whole = sorted({mask for size in sizes for mask in masks_for(size)}), min(sizes, default=WINDOW) < WHOLE_BELOW
 
     def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _positions(batches, masks, table.value)
+        return _positions(batches, masks, table.value, whole)
 
     @F.pandas_udf("double")
     def agreement(left: pd.Series, right: pd.Series, size: pd.Series) -> pd.Series:

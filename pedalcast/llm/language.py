@@ -4,9 +4,9 @@ Each language has a sample of labelled text, indexed by a suffix automaton. A
 text is cut greedily into the longest phrases that occur in the sample. The
 language whose sample needs the fewest phrases for each character wins.
 
-Automata are small tables, so whole batches of texts are parsed side by side:
-texts are cut into segments, and NumPy moves all segments one character on at
-a time.
+Automata are small hash tables, so whole batches of texts are parsed side by
+side: texts are cut into segments, and NumPy moves all segments one character on
+at a time. Every letter that a sample has keeps a code of its own.
 """
 
 from __future__ import annotations
@@ -19,14 +19,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.llm.int_table import ABSENT, IntTable
 from pedalcast.llm.staging import bound_batches, free_name, without
 
 UNKNOWN = "und"
 SEGMENT = 256
 #: Characters parsed at once; bounds the memory of a task.
 TOGETHER = 2_000_000
-#: Characters with a code of their own; all others share one.
-ALPHABET = 254
+#: Bits for a letter's code in the key of a transition.
+_CODE_BITS = np.uint64(21)
 
 
 def training_sample(labelled: DataFrame, text: str, lang: str, key: str, pieces: int = 40, piece_chars: int = 500) -> dict[str, str]:
@@ -88,20 +89,34 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+class Phrases:
+    """The automaton of one language: where each state leads with each letter of its own sample."""
+
+    def __init__(self, codes: np.ndarray, n_codes: int):
+        moves = suffix_automaton(codes.tolist())
+        self.start = np.zeros(n_codes, np.int32)
+        for code, to in moves[0].items():
+            self.start[code] = to
+        self.moves = IntTable({state << int(_CODE_BITS) | code: to for state, known in enumerate(moves) if state for code, to in known.items()})
+
+    def step(self, states: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states, and where a new phrase starts."""
+        moved = self.moves.get(states.astype(np.uint64) << _CODE_BITS | codes.astype(np.uint64))
+        new = moved == ABSENT
+        return np.where(new, self.start[codes], moved), new
+
+
 class CrossParser:
     """Phrase counts of texts against every language's sample."""
 
     def __init__(self, sample: dict[str, str]):
         self.languages = sorted(sample)
         points = {name: _codepoints(sample[name]) for name in self.languages}
-        everything = np.concatenate([x[_letters()[x]] for x in points.values()])
-        found, counts = np.unique(everything, return_counts=True)
-        kept = found[np.argsort(-counts, kind="stable")][:ALPHABET]
-        # 0: anything but a letter; 1: a letter outside the alphabet
-        self.codes = _letters().astype(np.uint8)
-        self.codes[kept] = np.arange(2, len(kept) + 2)
-        self.width = len(kept) + 2
-        self.tables = [self._table(self.encode(points[name])) for name in self.languages]
+        known = np.unique(np.concatenate([x[_letters()[x]] for x in points.values()]))
+        # 0: anything but a letter; 1: a letter that no sample has
+        self.codes = _letters().astype(np.int32)
+        self.codes[known] = np.arange(2, len(known) + 2)
+        self.phrases = [Phrases(self.encode(points[name]), len(known) + 2) for name in self.languages]
 
     def encode(self, points: np.ndarray) -> np.ndarray:
         """Codes of the letters, with each run of other characters as one 0."""
@@ -110,19 +125,6 @@ class CrossParser:
         run[1:] = (codes[1:] == 0) & (codes[:-1] == 0)
         return codes[~run]
 
-    def _table(self, codes: np.ndarray) -> np.ndarray:
-        """Next row offset times two, plus one where a new phrase starts."""
-        moves = suffix_automaton(codes.tolist())
-        start = np.zeros(self.width, np.int64)
-        for code, to in moves[0].items():
-            start[code] = to
-        table = np.repeat((start * self.width * 2 + 1)[None, :], len(moves), axis=0).astype(np.int32)
-        for state, known in enumerate(moves):
-            for code, to in known.items():
-                table[state, code] = to * self.width * 2
-        table[0] |= 1
-        return table.ravel()
-
     def rates(self, texts: list[str]) -> np.ndarray:
         """Phrases for each character, by text and language; NaN where a text has no letter."""
         coded = [self.encode(_codepoints(t)) for t in texts]
@@ -135,19 +137,18 @@ class CrossParser:
         sizes = np.minimum(SEGMENT, lengths[owner] - number * SEGMENT)
         order = np.argsort(-sizes, kind="stable")
         starts, sizes, owner = starts[order], sizes[order], owner[order]
-        text = np.concatenate(coded) if coded else np.empty(0, np.uint8)
+        text = np.concatenate(coded) if coded else np.empty(0, np.int32)
         active = np.searchsorted(-sizes, -np.arange(SEGMENT), side="left")  # segments longer than each step
-        phrases = np.zeros((len(self.tables), len(owner)), np.int32)
+        phrases = np.zeros((len(self.phrases), len(owner)), np.int32)
         states = np.zeros_like(phrases)
         for step in range(SEGMENT if len(owner) else 0):
             n = active[step]
             if not n:
                 break
             codes = text[starts[:n] + step]
-            for table, state, count in zip(self.tables, states, phrases, strict=True):
-                moved = table[state[:n] + codes]
-                count[:n] += moved & 1
-                state[:n] = moved >> 1
+            for language, state, count in zip(self.phrases, states, phrases, strict=True):
+                state[:n], new = language.step(state[:n], codes)
+                count[:n] += new
         totals = np.stack([np.bincount(owner, row, len(texts)) for row in phrases], axis=1)
         spoken = np.array([bool((c > 0).any()) for c in coded], bool)
         with np.errstate(invalid="ignore", divide="ignore"):

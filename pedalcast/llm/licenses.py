@@ -163,7 +163,8 @@ HEADERS = {"Apache-2.0": [_APACHE_HEADER, f"{_APACHE_HEADER} You may obtain a co
 #: From the first line of a standard header that goes on in the next line, up to a line without words.
 _WRAPPED = (
     r"(?im)^[^\n]*(?:is free software[;:,]|licensed under the apache license, version 2\.0 \(the .license.\);[^\n]*[a-z])[ \t]*"
-    r"(?:you can[^\n]*)?(?:\n[^\n]*[\p{L}\p{N}][^\n]*)+"
+    # possessive, or else the pattern would recurse once for each line
+    r"(?:you can[^\n]*)?(?:\n[^\n]*[\p{L}\p{N}][^\n]*)++"
 )
 
 #: Addresses of the Free Software Foundation in copies of its licences.
@@ -185,15 +186,29 @@ _COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\p{N}©(\n]*(?:copyright[ \t]*(?:\(c\)|©|[0-9]{4}|[<\[{])|\(c\)[ \t]*[0-9]{4}|©|all rights reserved)[^\n]*$"
 )
 
+#: A copyright line without a year, if it is a paragraph of its own.
+_HOLDER_LINE = r"(?:\A|\n[ \t]*\r?\n)[^\p{L}\p{N}\n]*copyright [^\n]*(?=\n[ \t]*\r?\n)"
+#: Names of a company or university in place of the copyright holder, and numbers where other copies have bullets.
+_VARIANTS = {
+    "neither the name": (
+        r"neither the names? of .{1,120}? nor the names? of (?:its|the|their|any|other| )*contributors",
+        "neither the name of the copyright holder nor the names of its contributors",
+    ),
+    "redistributions": (r"\b[0-9a-d] (?=redistributions |neither the name )", ""),
+}
+
 
 def canonical(text: Column) -> Column:
     """The text as it is compared: what differs between copies of one licence is gone."""
     lower = F.lower(text)
     dated = lower.contains("copyright") | lower.contains("(c)") | lower.contains("©") | lower.contains("all rights reserved")
     plain = F.when(dated, F.regexp_replace(lower, _COPYRIGHT_LINE, " ")).otherwise(lower)
+    plain = F.when(plain.contains("copyright "), F.regexp_replace(plain, _HOLDER_LINE, "\n\n")).otherwise(plain)
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for other, kept in SPELLINGS.items():
         plain = F.replace(plain, F.lit(other), F.lit(kept))
+    for sign, (pattern, kept) in _VARIANTS.items():
+        plain = F.when(plain.contains(sign), F.regexp_replace(plain, pattern, kept)).otherwise(plain)
     return plain
 
 

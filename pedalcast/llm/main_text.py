@@ -237,13 +237,19 @@ def _within(path: str, container: str) -> bool:
 
 
 def article_text(page: str, container: str | None) -> str:
-    """The blocks inside the container, one a line; by the page's own best container if it lacks the given one."""
+    """The blocks inside the container, one a line.
+
+    The page's own best container counts instead if the page lacks the given one,
+    or if that would leave out running text, such as an introduction above it.
+    Outside an article element, such text is not missed.
+    """
     blocks = text_blocks(page)
-    chosen = [b.text for b in blocks if container is not None and _within(b.path, container)]
-    if not chosen:
-        own, _ = best_container(blocks)
-        chosen = [b.text for b in blocks if _within(b.path, own)]
-    return "\n".join(chosen)
+    own, _ = best_container(blocks)
+    if container is not None and any(_within(b.path, container) for b in blocks):
+        left_out = [b for b in blocks if _within(b.path, own) and not _within(b.path, container)]
+        if not _within(container, own) or _ARTICLE.search(container) or not _running_text(left_out):
+            own = container
+    return "\n".join(b.text for b in blocks if _within(b.path, own))
 
 
 def host_of(url: Column) -> Column:

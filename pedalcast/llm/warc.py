@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from pedalcast.llm.staging import staged
 
-MAGIC = "WARC/1.0\r\n"
+#: Starts a record of any version of the format; the rest of its first line is the minor version.
+MAGIC = "WARC/1."
 BREAK = "\r\n"
+VERSION = f"{MAGIC}0{BREAK}"
+PAGE = "urn:page:"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 #: Smaller payloads are stored again; a reference would not be shorter.
 LEAST_SHARED = 1000
@@ -45,11 +48,11 @@ def write_pages(pages: DataFrame, path: str, key: str = "page_id", url: str = "u
         return F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(BREAK))
 
     def urn(value: Column) -> Column:
-        return F.concat(F.lit("<urn:page:"), F.coalesce(value.cast("string"), F.lit("")), F.lit(">"))
+        return F.concat(F.lit(f"<{PAGE}"), F.coalesce(value.cast("string"), F.lit("")), F.lit(">"))
 
     body = F.concat(F.lit(HTTP), F.when(revisit, "").otherwise(F.col("payload")))
     record = F.concat(
-        F.lit(MAGIC),
+        F.lit(VERSION),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", urn(F.col("key"))),
         F.coalesce(line("WARC-Target-URI", F.col("url")), F.lit("")),
@@ -71,7 +74,7 @@ def _whole_payload(payload: Column) -> dict[str, Column]:
 
 
 def _parsed(text: Column, derive: Callable[[Column], dict[str, Column]]) -> dict[str, Column]:
-    """The fields of a record whose text, without the version line, starts in ``text``."""
+    """The fields of a record whose text, after ``MAGIC``, starts in ``text``."""
     end = BREAK + BREAK
     head = F.substring_index(text, end, 1)
 
@@ -85,8 +88,10 @@ def _parsed(text: Column, derive: Callable[[Column], dict[str, Column]]) -> dict
     payload = F.substring(text.cast("binary"), (start + 1).cast("int"), (body + length - start).cast("int"))
     return {
         "record_type": field("WARC-Type", r"([^\r\n]*)"),
-        "record_id": field("WARC-Record-ID", r"<urn:page:([^>\r\n]*)>"),
-        "refers_to": field("WARC-Refers-To", r"<urn:page:([^>\r\n]*)>"),
+        "record_id": field("WARC-Record-ID", rf"<(?:{PAGE})?([^>\r\n]*)>"),
+        "refers_to": field("WARC-Refers-To", rf"<(?:{PAGE})?([^>\r\n]*)>"),
+        "url": field("WARC-Target-URI", r"<?([^>\r\n]*)"),
+        "date": field("WARC-Date", r"([^\r\n]*)"),
         "stored_digest": field("WARC-Payload-Digest", r"sha1:([0-9a-f]*)"),
         "stored_length": field("X-Payload-Length", r"(\d{1,15})\r?(?:\n|$)").cast("long"),
         "size": body + length + len(end),
@@ -109,11 +114,13 @@ def reachable(candidates: DataFrame) -> DataFrame:
 def read_records(spark: SparkSession, path: str, derive: Callable[[Column], dict[str, Column]] = _whole_payload) -> DataFrame:
     """One row for each record of the WARC files in a folder.
 
-    Columns: ``record_type``, ``record_id``, ``refers_to``, ``stored_digest``
-    and ``stored_length`` (from the header, null if absent), then what
+    Columns: ``record_type``, ``record_id``, ``refers_to``, ``url``, ``date``,
+    ``stored_digest`` and ``stored_length`` (from the header, null if absent),
+    then what
     ``derive`` makes of the payload (binary): the payload itself, or digests
     and counts, which spares moving the payloads. Large files are read in
-    splits. A file's trailing bytes that follow no record are not reported.
+    splits. A record without a length is an error, because what follows it can't be
+    found. A file's trailing bytes that follow no record are not reported.
     """
     lines = (
         spark.read.option("lineSep", MAGIC)
@@ -129,7 +136,8 @@ def read_records(spark: SparkSession, path: str, derive: Callable[[Column], dict
         placed.withColumn("at", F.expr(f"{end} - bytes - {2 * len(MAGIC)}")).withColumn("next", F.expr(f"at + {len(MAGIC)} + size")).where("at >= 0"),
         "candidates",
     )
-    records = candidates.join(reachable(candidates), ["file", "at"])
+    lost = F.raise_error(F.concat(F.lit("record without a length in "), "file", F.lit(" at "), F.col("at").cast("string")))
+    records = candidates.join(reachable(candidates), ["file", "at"]).withColumn("size", F.coalesce("size", lost.cast("long")))
     columns = [f"{n}.*" if n == "derived" else n for n in fields if n != "size"]
     whole = records.where("bytes >= size")
     torn = staged(records.where("bytes < size").select("file", F.col("at").alias("begin"), "next"), "torn")

@@ -157,3 +157,30 @@ def test_pipeline_keeps_one_of_each_clean_document(spark, data_root):
     assert kept.count() == kept.select("text").distinct().count()
     assert kept.where("not round_trip").isEmpty()
     assert kept.where("piece_ids is null").isEmpty() and kept.count() > 0.7 * docs.count()
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    def record(version, body, *fields):
+        head = [f"WARC/{version}", "WARC-Type: response", *fields, "Content-Type: text/plain"]
+        return "\r\n".join([*head, f"Content-Length: {len(body)}", "", body, "", ""])
+
+    first = record("1.1", "one WARC/1.1\r\n two", "WARC-Record-ID: <urn:uuid:0001>", "WARC-Target-URI: http://a.example/x", "WARC-Date: 2024-01-02T03:04:05Z")
+    (tmp_path / "good").mkdir()
+    (tmp_path / "good" / "a.warc").write_text(first + record("1.0", "three"), newline="")
+    rows = {(r.record_id, r.url, r.date, bytes(r.payload)) for r in warc.read_records(spark, str(tmp_path / "good")).collect()}
+    assert rows == {("urn:uuid:0001", "http://a.example/x", "2024-01-02T03:04:05Z", b"one WARC/1.1\r\n two"), (None, None, None, b"three")}
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "a.warc").write_text(first + record("1.0", "three").replace("Content-Length", "Length"), newline="")
+    with pytest.raises(Exception, match="without a length"):
+        warc.read_records(spark, str(tmp_path / "bad")).collect()
+
+
+def test_introduction_outside_the_usual_container_stays(spark):
+    def page(introduction, body):
+        return f"<html><body><div class='post'>{introduction}<div class='text'><p>{body}</p></div></div></body></html>"
+
+    body = "Running text of the article, long enough to count as such. " * 5
+    introduction = "<p>An introduction that tells what the article is about, in whole sentences.</p>"
+    rows = [(k, "http://host.example/p", page("" if k else introduction, body)) for k in range(6)]
+    texts = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[1] == body.strip() and texts[0] == f"{introduction[3:-4]}\n{body.strip()}"
