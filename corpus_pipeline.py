@@ -15,12 +15,15 @@ from pedalcast.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones speak; texts without any letter go.
+    """Documents with the language of their text in ``lang``; texts without any letter go.
 
-    Without labels there is no language to tell, and every text with a letter stays.
+    The labels given are what the languages are learned from, and a few of them
+    are missing or wrong. Without any label there is no language to tell: every
+    text with a letter stays, and ``lang`` as it is.
     """
-    written = (F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")
-    return language.identify_language(docs).where(written).select(*docs.columns)
+    told = F.col("lang_pred") != language.UNKNOWN
+    found = language.identify_language(docs).where(told | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.when(told, F.col("lang_pred")).otherwise(F.col("lang"))).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
