@@ -136,8 +136,11 @@ def read_records(spark: SparkSession, path: str, derive: Callable[[Column], dict
         placed.withColumn("at", F.expr(f"{end} - bytes - {2 * len(MAGIC)}")).withColumn("next", F.expr(f"at + {len(MAGIC)} + size")).where("at >= 0"),
         "candidates",
     )
-    lost = F.raise_error(F.concat(F.lit("record without a length in "), "file", F.lit(" at "), F.col("at").cast("string")))
-    records = candidates.join(reachable(candidates), ["file", "at"]).withColumn("size", F.coalesce("size", lost.cast("long")))
+    reached = staged(reachable(candidates), "records")
+    lost = candidates.where("size is null").select("file", "at").join(reached, ["file", "at"]).first()
+    if lost is not None:
+        raise ValueError(f"record without a length in {lost['file']} at {lost['at']}")
+    records = candidates.join(reached, ["file", "at"])
     columns = [f"{n}.*" if n == "derived" else n for n in fields if n != "size"]
     whole = records.where("bytes >= size")
     torn = staged(records.where("bytes < size").select("file", F.col("at").alias("begin"), "next"), "torn")
