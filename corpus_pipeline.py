@@ -44,8 +44,9 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
 def with_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with their SentencePiece ids in ``piece_ids``, and in ``round_trip`` whether these give the text back."""
     model = pieces.read_model()
-    decoded = pieces.decoded(F.col("piece_ids"), model)
-    return pieces.encode(docs, model).withColumn("round_trip", decoded.eqNullSafe(F.col("text")))
+    # written in between, so that encoding and decoding don't hold a Python worker each at the same time
+    encoded = staged(pieces.encode(docs, model), "encoded")
+    return encoded.withColumn("round_trip", pieces.decoded(F.col("piece_ids"), model).eqNullSafe(F.col("text")))
 
 
 STAGES = [
