@@ -16,6 +16,7 @@ import base64
 import heapq
 import os
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -72,11 +73,6 @@ def words_of(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-def pieces_of(word: str) -> list[str]:
-    """The matches of the split pattern; most words are one match, letters after a space."""
-    return [word] if word.removeprefix(" ").isalpha() else PATTERN.findall(word)
-
-
 def sections(text: str) -> Iterator[str]:
     """A text in parts of about ``SECTION`` characters, cut where words begin."""
     start = 0
@@ -132,8 +128,11 @@ class BytePairs:
         """Remember the packed ids of these words and of their pieces; returns the ones too long to keep."""
         if len(self.known) > MOST_WORDS:
             self.known.clear()
-        cut = {word: pieces_of(word) for word in words.difference(self.known)}
-        pieces = list(set(chain.from_iterable(cut.values())).difference(self.known))
+        new = words.difference(self.known)
+        # most words are one match: letters after a space
+        whole = {word for word in new if word.removeprefix(" ").isalpha()}
+        cut = {word: PATTERN.findall(word) for word in new - whole}
+        pieces = list(whole.union(set(chain.from_iterable(cut.values())).difference(self.known)))
         self.known.update(zip(pieces, self.merged([piece.encode("utf-8", "surrogatepass") for piece in pieces]), strict=True))
         for word, parts in cut.items():
             if len(parts) != 1:
@@ -146,7 +145,7 @@ class BytePairs:
         buckets: dict[int, list[int]] = {}
         for at, piece in enumerate(pieces):
             if piece in self.ranks:
-                done[at] = np.int32(self.ranks[piece]).tobytes()
+                done[at] = self.ranks[piece].to_bytes(4, sys.byteorder)
             elif len(piece) > WIDEST:
                 done[at] = self._merged_long(piece)
             else:
