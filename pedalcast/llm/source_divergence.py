@@ -46,8 +46,9 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def tables() -> Iterator[pd.DataFrame]:
         for (lang, source), found in counts.items():
             docs = holders[lang, source]
-            rows = [(lang, source, term.decode("utf-8", "surrogatepass"), n, docs[term]) for term, n in found.items()]
-            yield pd.DataFrame(rows, columns=["lang", "source", "term", "n", "docs"])
+            terms = b" ".join(found).decode("utf-8", "surrogatepass").split(" ")
+            n, having = np.fromiter(found.values(), np.int64, len(found)), np.fromiter(map(docs.__getitem__, found), np.int64, len(found))
+            yield pd.DataFrame({"lang": lang, "source": source, "term": terms, "n": n, "docs": having})
 
     for batch in batches:
         for text, lang, source in zip(batch["text"], batch["lang"], batch["source"], strict=True):
