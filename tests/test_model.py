@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from pedalcast.operators.model import prepared_vectors, trees_of
-from pedalcast.plans import batch, modeling, train
+from pedalcast.plans import batch, modeling, records, train
 from pedalcast.registry import load_model, save_model
 from pedalcast.spec import FEATURE_ORDER
 
@@ -219,3 +219,27 @@ def test_record_store_splits_every_record_once(spark, folder):
     want = {tuple(r) for r in record_queries.validate_observations(spark, folder).distinct().collect()}
     got = {tuple(r) for r in rejected.select("obs_id", "reason").collect()}
     assert got == want
+
+
+def test_random_split_is_disjoint_and_of_the_right_size(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    distinct = {r.obs_id for r in spark.read.parquet(f"{folder}/rental_hours.parquet").select("obs_id").distinct().collect()}
+    rows = records.train_test_split_random(spark, folder).collect()
+    assert {r.obs_id for r in rows} == distinct and {r.part for r in rows} == {"train", "test"}
+    share = sum(r.part == "test" for r in rows) / len(rows)
+    assert abs(share - 0.3) < 2 / len(rows) ** 0.5
+
+
+def test_any_rows_are_rows_of_the_history(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    shown = records.preview_any_rows(spark, folder)
+    history = spark.read.parquet(f"{folder}/rental_hours.parquet").select(*shown.columns)
+    assert 0 < shown.count() < history.count() and shown.exceptAll(history).count() == 0
+
+
+def test_linear_model_on_the_alternative_inputs_beats_the_mean(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    labels = modeling.stored_records(spark, folder)[0].select("obs_id", "label", "part")
+    scored = modeling.linear_regression_variant14(spark, folder).join(labels, "obs_id")
+    got = scored.agg(F.count("*"), F.countDistinct("obs_id"), F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)), F.stddev("label"), F.min("part")).first()
+    assert got[0] == got[1] > 0 and got[2] < got[3] and got[4] == "test"
