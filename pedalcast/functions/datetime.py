@@ -71,3 +71,9 @@ def rebuilt_datetime(day="day", month="month", year="year", hour="hour") -> Colu
         F.col(hour).cast("string"),
         F.lit(":00:00"),
     )
+
+
+def utc_clock(instant: Column) -> Column:
+    """An instant as the time that clocks in UTC show, whatever the session's time zone."""
+    seconds = F.make_dt_interval(secs=(F.unix_micros(instant) / 1_000_000).cast("decimal(18,6)"))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + seconds

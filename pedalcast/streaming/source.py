@@ -78,6 +78,11 @@ def _lines_in_splits(raw: DataFrame, landing_dir: str) -> DataFrame:
     )
 
 
+def unnumbered_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, landed_at, value`` of ``landed_splits``, for streams that don't need line numbers."""
+    return lines.select("file_name", "landed_at", _strip_cr(F.col("__line")).alias("value"))
+
+
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, landed_at, value`` for a batch of ``landed_splits``.
 
