@@ -137,6 +137,29 @@ def score(
     return scored, rejected
 
 
+def score_once(
+    model: PipelineModel,
+    df: DataFrame,
+    keep: Sequence[str],
+    folder: str,
+    keep_unseen: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """As ``score``, for when both results are used: one pass over ``df`` stores them in ``folder``, a new folder.
+
+    Rows that cannot be scored go through the model too, with stand-ins for what
+    they lack; their predictions are dropped. Only they are stored with all columns.
+    """
+    flagged = flag_problems(df, scoring_checks(model, keep_unseen), "__reason")
+    refused = F.col("__reason").isNotNull()
+    marked = flagged.withColumn("__refused", F.when(refused, F.struct(*df.columns)))
+    stages = [s.copy().setHandleInvalid("keep") if isinstance(s, StringIndexerModel | VectorAssembler) else s for s in model.stages]
+    path = f"{folder.rstrip('/')}/scored"
+    PipelineModel(stages).transform(marked).select(*keep, "prediction", "__reason", "__refused").write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    scored = stored.filter(~refused).select(*keep, "prediction")
+    return scored, stored.filter(refused).select("__refused.*", F.col("__reason").alias("reason"))
+
+
 def prepared_vectors(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Rows after every stage but the trees: adds the indexes and ``features``."""
     return PipelineModel(model.stages[:-1]).transform(df)

@@ -7,7 +7,9 @@ training, and its indexes come from training, never from the requests. A
 request that cannot be scored (invalid datetime, NULL input, or a holiday or
 workingday code never seen in training) goes to the rejects folder with its
 reason; with ``keep_unseen`` an unseen code gets the extra index instead.
-Scoring is a narrow projection: no shuffle until the single-file write.
+Every request is read and scored once. The result is stored in the shared work
+folder, and both outputs are written from there. Scoring is a narrow projection:
+no shuffle until the single-file write.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.operators.model import score
+from pedalcast.operators.model import score, score_once
 from pedalcast.operators.parse import parse_lines
 from pedalcast.plans import duck
 from pedalcast.plans.feed import PARSE_FEED_LINES_SQL, QUARANTINE_FEED_LINES_SQL
@@ -57,10 +59,17 @@ def score_requests(
     requests: DataFrame,
     model_path: str,
     keep_unseen: bool = False,
+    work_dir: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """``(scored, rejected)``: ``req_id`` (if there is one), ``datetime, prediction`` and the rest with reasons."""
+    """``(scored, rejected)``: ``req_id`` (if there is one), ``datetime, prediction`` and the rest with reasons.
+
+    With ``work_dir``, a new folder on shared storage, both come from one pass over the requests.
+    """
     keep = [c for c in ("req_id", "datetime") if c in requests.columns]
-    return score(load_model(model_path), requests, keep=keep, keep_unseen=keep_unseen)
+    model = load_model(model_path)
+    if work_dir:
+        return score_once(model, requests, keep, work_dir, keep_unseen)
+    return score(model, requests, keep=keep, keep_unseen=keep_unseen)
 
 
 def batch_score_job(
@@ -76,7 +85,7 @@ def batch_score_job(
 ) -> DataFrame:
     """Score the requests and write ``prediction, datetime`` as CSV, replacing ``output_path``."""
     requests = read_requests(spark, requests_path, fmt, rejects_path, multi_line)
-    scored, rejected = score_requests(requests, model_path, keep_unseen)
+    scored, rejected = score_requests(requests, model_path, keep_unseen, fresh_dir(spark, "scored"))
     write_csv(scored.select("prediction", "datetime"), output_path, single_file=single_file)
     if rejects_path:
         write_rejects(rejected, rejects_path)
@@ -89,7 +98,7 @@ def batch_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     output = fresh_dir(spark, "predictions")
     rejects = fresh_dir(spark, "requests") + "/rejects"
     requests = read_table(spark, folder, "demand_requests")
-    scored, rejected = score_requests(requests, model_path)
+    scored, rejected = score_requests(requests, model_path, work_dir=fresh_dir(spark, "scored"))
     write_csv(scored.select("prediction", "datetime"), output, single_file=True)
     write_rejects(rejected, rejects)
     return scored.select("req_id", "datetime", "prediction")

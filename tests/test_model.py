@@ -142,8 +142,8 @@ def test_requests_scoring_laws(spark, folder):
     assert all(b[k] == v for k, v in a.items())
 
 
-def test_scoring_rejects_with_reasons(spark, folder):
-    from pedalcast.operators.model import known_categories, score
+def test_scoring_rejects_with_reasons(spark, folder, scratch):
+    from pedalcast.operators.model import known_categories, score, score_once
 
     exp = modeling.holdout_experiment(spark, folder)
     known = known_categories(exp.model)
@@ -169,6 +169,12 @@ def test_scoring_rejects_with_reasons(spark, folder):
     assert sorted(r["req_id"] for r in kept.collect()) == [1, 2]
     indexed = with_unseen_index(exp, df.filter("req_id = 2"))
     assert indexed == float(len(known["workingday"]))
+    for unseen_kept in (False, True):
+        two_passes = score(exp.model, df, ["req_id"], unseen_kept)
+        one_pass = score_once(exp.model, df, ["req_id"], f"{scratch}/{unseen_kept}", unseen_kept)
+        for want, got in zip(two_passes, one_pass, strict=True):
+            assert got.columns == want.columns
+            assert sorted(got.collect(), key=lambda r: r["req_id"]) == sorted(want.collect(), key=lambda r: r["req_id"])
 
 
 def with_unseen_index(exp, df):
