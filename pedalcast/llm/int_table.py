@@ -14,7 +14,7 @@ class IntTable:
 
     def __init__(self, known: dict[int, int]):
         keys, values = np.fromiter(known.keys(), np.uint64, len(known)), np.fromiter(known.values(), np.int32, len(known))
-        bits = max(4, len(known).bit_length() + 3)
+        bits = max(4, len(known).bit_length() + 2)
         self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
         self.keys, self.values = np.full(1 << bits, _FREE), np.full(1 << bits, ABSENT)
         slots = self._slots(keys)
