@@ -11,10 +11,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from pedalcast.storage import make_folder
+from pedalcast.storage import make_folder, remove_folder
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,3 +39,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     path = os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
     make_folder(path)
     return path
+
+
+@contextmanager
+def passing_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A folder as from ``fresh_dir`` that is removed at the end of the ``with`` block."""
+    path = fresh_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        remove_folder(path)

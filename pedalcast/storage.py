@@ -34,6 +34,12 @@ def make_folder(path: str) -> None:
     fs.mkdirs(place)
 
 
+def remove_folder(path: str) -> None:
+    """Remove a folder with all it holds; for folders that the caller made itself."""
+    fs, place = _located(path)
+    fs.delete(place, True)
+
+
 def exists(path: str) -> bool:
     fs, place = _located(path)
     return fs.exists(place)
