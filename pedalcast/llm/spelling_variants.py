@@ -98,6 +98,16 @@ def _node_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 )
 
 
+def _joined(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join that shuffles both sides.
+
+    Spark judges tables by the size of their files, in which words take little
+    room, and does not know that one word gives many node pairs. It would
+    collect such a table on its driver to broadcast it.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``id, word, n, near, near_n`` for each two near words of ``words(id, word, n)``, in both directions.
 
@@ -110,8 +120,8 @@ def near_words(words: DataFrame) -> DataFrame:
     # of equal letters in a row, only the last is left out against a whole word, or else the pair would be found several times
     replaced = (F.col("near_kind") != _WHOLE) & (F.col("id") < F.col("near_id"))
     shortened = (F.col("near_kind") == _WHOLE) & (F.col("kind") == _WITHOUT_LAST)
-    found = left.join(right, ["before", "behind"]).where(replaced | shortened).select("id", "near_id")
-    named = found.join(words, "id").join(words.toDF("near_id", "near", "near_n"), "near_id")
+    found = _joined(left, right, ["before", "behind"]).where(replaced | shortened).select("id", "near_id")
+    named = _joined(_joined(found, words, "id"), words.toDF("near_id", "near", "near_n"), "near_id")
     checked = named.where(F.levenshtein("word", "near", 1) == 1)
     one_way = F.struct("id", "word", "n", "near", "near_n")
     other_way = F.struct(F.col("near_id").alias("id"), F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
@@ -123,7 +133,7 @@ def _roots(forms: DataFrame, steps: float) -> DataFrame:
     roots = forms.toDF("word", "root")
     for _ in range(ceil(log2(max(1.0, steps)))):
         further = roots.toDF("root", "further")
-        roots = staged(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root")), "word-roots")
+        roots = staged(_joined(roots, further, "root", "left").select("word", F.coalesce("further", "root").alias("root")), "word-roots")
     return roots
 
 
@@ -144,7 +154,7 @@ def spelling_variants(docs: DataFrame, text: str = "text", least_chars: int = LE
     )
     accepted = -F.col("best.order") >= RATIO * F.col("n")
     judged = staged(
-        words.join(near, "id", "left").select(
+        _joined(words, near, "id", "left").select(
             "word",
             "n",
             F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
@@ -155,4 +165,4 @@ def spelling_variants(docs: DataFrame, text: str = "text", least_chars: int = LE
     )
     most = judged.agg(F.max("n")).first()[0] or least_count
     roots = _roots(judged.where("form is not null").select("word", "form"), log2(most / least_count) / log2(RATIO) + 1)
-    return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return _joined(judged, roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

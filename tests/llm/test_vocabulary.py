@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pedalcast.llm import byte_pairs, source_divergence
 from pedalcast.llm.source_divergence import source_divergence as divergence
-from pedalcast.llm.spelling_variants import spelling_variants
+from pedalcast.llm.spelling_variants import near_words, spelling_variants
+from pedalcast.llm.staging import staged
 
 
 def _expected_divergence(rows, least_docs, top):
@@ -96,6 +97,14 @@ def test_spelling_variants_match_plain_comparison(spark):
     assert spelling_variants(docs.limit(0)).count() == 0
 
 
+def test_word_tables_are_never_broadcast(spark, capsys):
+    rows = spark.createDataFrame([(1, "letter", 9), (2, "leter", 3), (3, "other", 5)], "id long, word string, n long")
+    near = near_words(staged(rows, "words"))
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {(r["word"], r["near"]) for r in near.collect()} == {("letter", "leter"), ("leter", "letter")}
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return byte_pairs.read_ranks()
