@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from pedalcast.operators import model as demand
 from pedalcast.operators.model import prepared_vectors, trees_of
 from pedalcast.plans import batch, modeling, records, train
 from pedalcast.registry import load_model, save_model
@@ -39,6 +41,15 @@ def test_holdout_rows_are_the_keyed_test_part(spark, folder):
     assert fit_ids == scored_ids
 
 
+def test_many_training_rows_are_dealt_to_more_tasks(spark, folder, monkeypatch):
+    rows = modeling.stored_records(spark, folder)[0].where("part = 'train'")
+    parts, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(demand, "TASK_ROWS", 50, raising=False)
+    monkeypatch.setattr(GBTRegressor, "fit", lambda self, given: parts.append(given.rdd.getNumPartitions()) or fit(self, given))
+    assert len(trees_of(demand.fit_demand_model(rows)).trees) == 10
+    assert parts == [-(-rows.count() // 50)]
+
+
 def test_ten_trees_and_weighted_sum(spark, folder):
     trees = modeling.gbt_fit(spark, folder).orderBy("tree").collect()
     assert [t["tree"] for t in trees] == list(range(10))
