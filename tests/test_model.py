@@ -50,6 +50,13 @@ def test_many_training_rows_are_dealt_to_more_tasks(spark, folder, monkeypatch):
     assert parts == [-(-rows.count() // 50)]
 
 
+def test_rows_packed_into_few_tasks_are_dealt_out(spark):
+    rows = spark.range(120_000 * spark.sparkContext.defaultParallelism).coalesce(2)
+    sizes = [r["count"] for r in demand.in_bounded_parts(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows.count()
+    assert max(sizes) <= 100_000
+
+
 def test_ten_trees_and_weighted_sum(spark, folder):
     trees = modeling.gbt_fit(spark, folder).orderBy("tree").collect()
     assert [t["tree"] for t in trees] == list(range(10))
