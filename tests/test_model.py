@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from pedalcast.operators import model as demand
 from pedalcast.operators.model import prepared_vectors, trees_of
+from pedalcast.operators.split import with_part
 from pedalcast.plans import batch, modeling, records, train
 from pedalcast.registry import load_model, save_model
-from pedalcast.spec import FEATURE_ORDER
+from pedalcast.spec import FEATURE_ORDER, RENTAL_HOURS_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +124,22 @@ def test_one_feature_line(spark, folder):
     assert abs(row["intercept"] - (y.mean() - slope * x.mean())) < 1e-6
 
 
+def test_one_feature_line_moves_only_what_it_needs(spark, scratch, monkeypatch):
+    """Made-up records on the line 2 * temp + 1, each delivered twice, and one without a date far off it."""
+
+    def no_copy(*_):
+        raise AssertionError("the whole history was stored")
+
+    monkeypatch.setattr(modeling, "store_records", no_copy)
+    rows = [(i, 1, "03-01-2021 08:00", 1, 0, 1, 1, float(i % 5), 1.0, 50, 0.0, 0, 0, 2 * (i % 5) + 1) for i in range(40)]
+    rows = rows * 2 + [(40, 1, None, 1, 0, 1, 1, 1.0, 1.0, 50, 0.0, 0, 0, 900)]
+    history = spark.createDataFrame(rows, RENTAL_HOURS_SCHEMA)
+    history.write.parquet(f"{scratch}/one-line/rental_hours.parquet")
+    row = modeling.linear_regression_one_feature(spark, f"{scratch}/one-line").first()
+    assert row["n"] == with_part(history.where("obs_id < 40").dropDuplicates(), "obs_id").where("part = 'train'").count()
+    assert (round(row["slope"], 9), round(row["intercept"], 9)) == (2.0, 1.0)
+
+
 def test_trees_beat_linear_and_hourly_mean(spark, folder):
     rows = {r["model"]: r for r in modeling.compare_gbt_linear(spark, folder).collect()}
     assert rows["gbt"]["n"] == rows["linear"]["n"]
